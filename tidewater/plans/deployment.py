@@ -231,8 +231,9 @@ class Deployment:
             self._record(run, schema, location)
             return run
 
-        runs = [r for r in self._run_all(one, tables or self.staging_tables) if r is not None]
-        self._complete(STAGING, self.staging_tables, N)
+        chosen = list(tables or self.staging_tables)
+        runs = [r for r in self._run_all(one, chosen) if r is not None]
+        self._complete(STAGING, chosen, N)
         return runs
 
     # ---------------------------------------------------------------- warehouse
