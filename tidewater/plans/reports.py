@@ -305,3 +305,64 @@ def duplicate_extract_rows(spark: SparkSession, source_dir: str,
             (F.col("rows") - F.col("distinct_rows")).alias("repeated"), "distinct_ids")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+# Reference SQL (DuckDB dialect) stating what some reports return; the tests compare
+# each report with its statement over the same extracts.
+LATEST_ORDER_LINES_SQL = """
+SELECT * FROM order_lines WHERE last_edited_when <= TIMESTAMP '2015-01-01 00:00:00'
+QUALIFY row_number() OVER (PARTITION BY order_line_id ORDER BY last_edited_when DESC) = 1
+"""
+
+CUSTOMERS_AS_OF_SQL = """
+SELECT * FROM (
+  SELECT DISTINCT * FROM customer_versions WHERE valid_from <= TIMESTAMP '2015-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY valid_from DESC, valid_to DESC) = 1
+) WHERE valid_to >= TIMESTAMP '2015-01-01 00:00:00'
+"""
+
+PICKING_SHORTFALL_SQL = """
+WITH l AS (
+  SELECT * FROM order_lines WHERE last_edited_when <= TIMESTAMP '2019-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY order_line_id ORDER BY last_edited_when DESC) = 1)
+SELECT stock_item_id, count(*) AS lines,
+       count(*) FILTER (WHERE picked_quantity < quantity) AS short_lines,
+       sum(quantity - picked_quantity) FILTER (WHERE picked_quantity < quantity) AS missing_units
+FROM l GROUP BY stock_item_id HAVING count(*) FILTER (WHERE picked_quantity < quantity) > 0
+"""
+
+TOP_ITEMS_BY_MONTH_SQL = """
+WITH l AS (
+  SELECT * FROM invoice_lines WHERE last_edited_when <= TIMESTAMP '2019-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY invoice_line_id ORDER BY last_edited_when DESC) = 1),
+h AS (
+  SELECT * FROM invoice_headers WHERE last_edited_when <= TIMESTAMP '2019-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY last_edited_when DESC) = 1),
+u AS (
+  SELECT date_trunc('month', h.invoice_date)::DATE AS month, l.stock_item_id, sum(l.quantity) AS units
+  FROM l JOIN h USING (invoice_id) WHERE NOT h.is_credit_note GROUP BY 1, 2)
+SELECT month, rank, stock_item_id, units FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY units DESC, stock_item_id) AS rank FROM u)
+WHERE rank <= 5
+"""
+
+SALESPERSON_FISCAL_YEAR_SQL = """
+WITH l AS (
+  SELECT * FROM invoice_lines WHERE last_edited_when <= TIMESTAMP '2019-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY invoice_line_id ORDER BY last_edited_when DESC) = 1),
+h AS (
+  SELECT * FROM invoice_headers WHERE last_edited_when <= TIMESTAMP '2019-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY last_edited_when DESC) = 1),
+p AS (
+  SELECT * FROM (
+    SELECT DISTINCT person_id, full_name, valid_from, valid_to FROM person_versions
+    WHERE valid_from <= TIMESTAMP '2019-01-01 00:00:00'
+    QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY valid_from DESC, valid_to DESC) = 1)
+  WHERE valid_to >= TIMESTAMP '2019-01-01 00:00:00')
+SELECT h.salesperson_person_id, p.full_name AS salesperson,
+       (year(h.invoice_date) + CASE WHEN month(h.invoice_date) >= 11 THEN 1 ELSE 0 END)::INT AS fiscal_year,
+       count(DISTINCT h.invoice_id) AS invoices, count(*) AS lines,
+       sum(l.extended_price - l.tax_amount) AS net
+FROM l JOIN h USING (invoice_id) LEFT JOIN p ON p.person_id = h.salesperson_person_id
+GROUP BY 1, 2, 3
+"""
