@@ -303,7 +303,7 @@ FACTS: dict[str, TableSpec] = {
          "total_including_tax", "total_dry_items", "total_chiller_items", "load_date", "last_load_date"),
         build_sale, order=("source_invoice_id", "source_invoice_line_id"),
         not_null=("sale_key", "city_key", "customer_key", "bill_to_customer_key", "stock_item_key",
-                  "invoice_date_key", "salesperson_key", "source_invoice_id", "source_invoice_line_id", "load_date"),
+                  "invoice_date_key", "source_invoice_id", "source_invoice_line_id", "load_date"),
         relationships=(("city_key", "dim_city", "city_key"), ("customer_key", "dim_customer", "customer_key"),
                        ("bill_to_customer_key", "dim_customer", "customer_key"),
                        ("stock_item_key", "dim_stock_item", "stock_item_key"),

@@ -408,21 +408,32 @@ def order_fact_rebuild(spark, source_dir, target="2015-01-01"):
                                         "last_load_date")
 
 
+def key_audit(d: Deployment, name: str, table: DataFrame, cutoff, dims: dict) -> DataFrame:
+    """Every check of one table for the rows a batch wrote: not-null on every key column,
+    unique surrogate key, the unknown member, and each fact key's dimension."""
+    spec = SPECS[name]
+    batch = table.filter(F.col("load_date") == ts(cutoff))
+    keys = [c for c in table.columns if c.endswith("_key") or c.startswith("source_")]
+    checks = [quality.not_null(batch, keys, name)]
+    if spec.key is not None:
+        checks.append(quality.unique(table, [spec.key], name))
+    if spec.unknown is not None:
+        checks.append(quality.unknown_member(table, spec.key, spec.name_column, spec.unknown_label, name))
+    for column, dim_name, dim_key in spec.relationships:
+        if dim_name in dims:
+            checks.append(quality.relationship(batch, column, dims[dim_name], dim_key, name))
+    return quality.failing(*checks)
+
+
 def sales_batch_checks(spark, source_dir):
-    """Every check of the sales star for the rows the 2015-01-01 batch wrote; failing rows only."""
+    """Every check of the sales star for the rows the 2015-01-01 batch wrote; failing rows
+    only.  Any row left means the batch fails."""
     tables = ["dim_customer", "dim_city", "dim_stock_item", "dim_employee", "fact_sale"]
     d = Deployment(spark, new_workspace(spark, "checks"), SourceSet(spark, source_dir), read_staging=False,
                    warehouse_tables=with_dependencies(tables))
-    cutoff = WINDOW[1]
     for n in WINDOW:
-        d.refresh(n, tables=[t for t in d.warehouse_tables if t != "fact_sale"])
-    dims = {t: d.table(t) for t in d.warehouse_tables if t != "fact_sale"}
-    target = None
-    for last, n in ((d.initial, WINDOW[0]), (WINDOW[0], WINDOW[1])):
-        at = {t: d.table(t, at=n) for t in dims}
-        table, _ = d.build_table("fact_sale", n, last, at, view=d.view_at(n), target=target)
-        target = d.store.read(d.store.write(table, WAREHOUSE, "fact_sale", n))
-    out = [d.table_checks("fact_sale", target, cutoff, dims)]
-    for t in tables[:-1]:
-        out.append(d.table_checks(t, dims[t], cutoff, dims))
+        d.refresh(n)
+    cutoff = WINDOW[1]
+    dims = {t: d.table(t) for t in d.warehouse_tables if SPECS[t].kind != "fact"}
+    out = [key_audit(d, t, d.table(t), cutoff, dims) for t in tables]
     return quality.failing(*out)
