@@ -14,6 +14,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):

@@ -23,6 +23,12 @@ from tidewater.session import ts
 class UpsertResult:
     table: DataFrame
     written: DataFrame
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        """Frees the cached change set once the table version has been written."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def _match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool, suffix: str) -> Column:
@@ -99,7 +105,7 @@ def upsert(
             )
             table = member.unionByName(table)
             written = member.unionByName(written)
-    return UpsertResult(table=table, written=written)
+    return UpsertResult(table=table, written=written, cached=tagged)
 
 
 def ensure_unknown_member(table: DataFrame, key: str, member: DataFrame) -> DataFrame:

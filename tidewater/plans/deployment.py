@@ -110,6 +110,7 @@ class Deployment:
         self.batch_ledger = self.store.ledger("batches", BATCH_LEDGER)
         self.migration_ledger = self.store.ledger("migrations", MIGRATION_LEDGER)
         self._lock = threading.RLock()
+        self._cached: list = []
         self.parallelism = 4
 
     def _run_all(self, fn, items) -> list:
@@ -300,8 +301,18 @@ class Deployment:
             target, changes, spec.key, spec.natural_keys, N, order=list(spec.order or spec.natural_keys),
             null_safe=spec.null_safe, unknown_member=unknown, helpers=spec.helpers,
         )
+        with self._lock:
+            self._cached.append(result.cached)
         return result.table.select(*columns), result.written
 
+    def release(self) -> None:
+        """Frees change sets cached while computing table versions that are now written."""
+        with self._lock:
+            cached, self._cached = self._cached, []
+        for df in cached:
+            if df is not None:
+                df.unpersist()
+
     def table_checks(self, name: str, table: DataFrame, cutoff, dims: dict) -> DataFrame:
         """Not-null, unique keys, unknown member and relationships of one table version."""
         spec = SPECS[name]
@@ -354,9 +365,12 @@ class Deployment:
 
         chosen = [t for t in self.warehouse_tables if tables is None or t in tables]
         runs = []
-        for kind in ("dimension", "date", "fact"):
-            group = [t for t in chosen if SPECS[t].kind == kind]
-            runs += [r for r in self._run_all(one, group) if r is not None]
+        try:
+            for kind in ("dimension", "date", "fact"):
+                group = [t for t in chosen if SPECS[t].kind == kind]
+                runs += [r for r in self._run_all(one, group) if r is not None]
+        finally:
+            self.release()
         self._complete(WAREHOUSE, self.warehouse_tables, N)
         return runs
 
