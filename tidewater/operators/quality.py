@@ -128,7 +128,7 @@ def sample_mismatches(source: DataFrame, target: DataFrame, order: Sequence[str]
     cols = source.columns
     a = first_rows(source, order, n)
     b = first_rows(target.select(*cols), order, n)
-    return a.exceptAll(b).count() + b.exceptAll(a).count()
+    return a.exceptAll(b).unionByName(b.exceptAll(a)).count()
 
 
 def failing(*results: DataFrame) -> DataFrame:

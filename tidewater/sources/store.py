@@ -11,6 +11,8 @@ numbered version.
 
 from __future__ import annotations
 
+import datetime as _dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -37,6 +39,26 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small file atomically: a temporary name in the same folder, then a rename."""
+    fs, target = _hadoop_path(spark, path)
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if not fs.rename(tmp, target):
+        raise RuntimeError(f"could not publish {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _hadoop_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 class Store:
     """Root folder of one warehouse deployment: staging, warehouse and ledgers."""
 
@@ -64,11 +86,28 @@ class Store:
         return Ledger(self, name, schema)
 
 
+def _encode(value):
+    if isinstance(value, (_dt.datetime, _dt.date)):
+        return value.isoformat()
+    return value
+
+
+def _decoder(data_type):
+    name = data_type.simpleString()
+    if name == "timestamp_ntz" or name == "timestamp":
+        return lambda v: None if v is None else _dt.datetime.fromisoformat(v)
+    if name == "date":
+        return lambda v: None if v is None else _dt.date.fromisoformat(v)
+    return lambda v: v
+
+
 class Ledger:
     """A small table kept as numbered full versions; the highest complete one is current.
 
-    One writer is assumed, so the rows are also kept on the driver after the first
-    read: a ledger holds one row per table and batch.
+    A ledger holds one row per table and batch, so each version is one JSON-lines
+    file written by the driver through the cluster's file system (a temporary file
+    renamed into place, so readers never see a partial version).  One writer is
+    assumed; the rows are also kept on the driver after the first read.
     """
 
     def __init__(self, store: Store, name: str, schema: str):
@@ -78,15 +117,15 @@ class Ledger:
         self.folder = f"{store.root}/ledger/{name}"
         self._rows: list | None = None
         self._version: int | None = None
+        self._make = Row(*[f.name for f in self.schema.fields])
+        self._decode = [_decoder(f.dataType) for f in self.schema.fields]
 
     def _latest_version(self) -> int:
         if self._version is None:
-            spark = self.store.spark
             found = [0]
-            for child in child_names(spark, self.folder):
-                if child.startswith("v") and child[1:].isdigit():
-                    if path_exists(spark, f"{self.folder}/{child}/_SUCCESS"):
-                        found.append(int(child[1:]))
+            for child in child_names(self.store.spark, self.folder):
+                if child.startswith("v") and child.endswith(".json") and child[1:-5].isdigit():
+                    found.append(int(child[1:-5]))
             self._version = max(found)
         return self._version
 
@@ -97,23 +136,24 @@ class Ledger:
             if v == 0:
                 self._rows = []
             else:
-                spark = self.store.spark
-                self._rows = spark.read.schema(self.schema).parquet(f"{self.folder}/v{v:08d}").collect()
+                text = read_text(self.store.spark, f"{self.folder}/v{v:08d}.json")
+                self._rows = [
+                    self._make(*[d(x) for d, x in zip(self._decode, json.loads(line))])
+                    for line in text.splitlines() if line.strip()
+                ]
         return list(self._rows)
 
     def read(self) -> DataFrame:
         return self.store.spark.createDataFrame(self.rows(), self.schema)
 
-    def replace(self, df: DataFrame | list) -> None:
+    def replace(self, df) -> None:
         rows = df.select(*[f.name for f in self.schema.fields]).collect() if isinstance(df, DataFrame) else list(df)
+        rows = [self._make(*tuple(r)) for r in rows]
         nxt = self._latest_version() + 1
-        spark = self.store.spark
-        spark.createDataFrame(rows, self.schema).coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.folder}/v{nxt:08d}"
-        )
+        text = "".join(json.dumps([_encode(v) for v in r]) + "\n" for r in rows)
+        write_text(self.store.spark, f"{self.folder}/v{nxt:08d}.json", text)
         self._version = nxt
-        make = Row(*[f.name for f in self.schema.fields])
-        self._rows = [make(*tuple(r)) for r in rows]
+        self._rows = rows
 
     def append(self, rows) -> None:
         if isinstance(rows, DataFrame):
