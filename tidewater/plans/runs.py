@@ -349,15 +349,17 @@ def drop_batch_rows(spark, source_dir, batch="2015-01-01"):
 
 # -------------------------------------------------------------------- migrations
 def _migrating(spark, source_dir, label, staged_tables=(), warehouse_tables=(), cutoffs=WINDOW):
+    """Runs two batches, then declares the model's migrations (as a team adds them later)."""
     from tidewater.plans.migrations import DECLARED
 
     d = Deployment(spark, new_workspace(spark, label), SourceSet(spark, source_dir), read_staging=False,
                    staging_tables=list(staged_tables) or ["country_versions"],
-                   warehouse_tables=with_dependencies(warehouse_tables), migrations=DECLARED)
+                   warehouse_tables=with_dependencies(warehouse_tables))
     for n in cutoffs:
         if staged_tables:
             d.stage(n)
         d.refresh(n)
+    d.migrations = list(DECLARED)
     return d
 
 
