@@ -30,3 +30,13 @@ def test_column_absent(spark):
     df = spark.createDataFrame([(1, True), (2, False)], "id int, IsOnCreditHold boolean")
     assert quality.column_absent(df, "isoncredithold", "t").first().error_count == 2
     assert quality.column_absent(df.drop("IsOnCreditHold"), "isoncredithold", "t").first().error_count == 0
+
+
+def test_unique_against_counts_collisions_with_earlier_rows(spark):
+    import datetime as dt
+
+    a, b = dt.datetime(2014, 1, 1), dt.datetime(2015, 1, 1)
+    table = spark.createDataFrame([(1, a), (2, a), (2, b), (3, b), (3, b), (None, b), (None, b)],
+                                  "k bigint, load_date timestamp_ntz")
+    batch = table.filter(table.load_date == b)
+    assert quality.unique_against(batch, table, ["k"], "t").first().error_count == 3

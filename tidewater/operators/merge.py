@@ -42,6 +42,18 @@ def _match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bo
     return cond
 
 
+def key_match(left: DataFrame, keys: Sequence[str], null_safe: bool, suffix: str) -> Column:
+    """Join condition between ``left``'s keys and columns named key + suffix."""
+    conds = [
+        (left[k].eqNullSafe(F.col(f"{k}{suffix}")) if null_safe else (left[k] == F.col(f"{k}{suffix}")))
+        for k in keys
+    ]
+    cond = conds[0]
+    for c in conds[1:]:
+        cond = cond & c
+    return cond
+
+
 def upsert(
     target: DataFrame | None,
     changes: DataFrame,

@@ -50,6 +50,22 @@ def unique(df: DataFrame, columns: Sequence[str], table: str) -> DataFrame:
     )
 
 
+def unique_against(batch: DataFrame, table: DataFrame, columns: Sequence[str], table_name: str) -> DataFrame:
+    """Duplicated values among the keys a batch wrote, counted over the whole table.
+
+    Only rows sharing a key with the batch are grouped (a semi-join with the batch's
+    keys), so the check grows with the batch, not with the table; keys written by
+    earlier batches were checked when they were written.
+    """
+    keys = batch.select(*[F.col(c).alias(f"_b_{c}") for c in columns]).distinct()
+    cond = None
+    for c in columns:
+        part = table[c].eqNullSafe(F.col(f"_b_{c}"))
+        cond = part if cond is None else (cond & part)
+    mine = table.join(keys, cond, "left_semi")
+    return unique(mine, columns, table_name)
+
+
 def relationship(df: DataFrame, column: str, parent: DataFrame, parent_column: str, table: str) -> DataFrame:
     """Rows whose non-NULL reference has no parent; NULL parents are ignored."""
     parents = parent.select(F.col(parent_column).alias("_p")).filter(F.col("_p").isNotNull()).distinct()

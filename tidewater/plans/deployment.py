@@ -29,13 +29,13 @@ from tidewater.operators.history import (
     TABLE_LEDGER,
     completed_batch,
 )
-from tidewater.operators.merge import upsert
+from tidewater.operators.merge import key_match, upsert
 from tidewater.operators.temporal import in_window
 from tidewater.plans.dimensions import DIMENSIONS
 from tidewater.plans.facts import FACTS
 from tidewater.plans.model import INITIAL_CUTOFF
 from tidewater.session import to_datetime, ts
-from tidewater.sources.store import Store
+from tidewater.sources.store import NULL_MONTH, Store, manifest
 from tidewater.sources.tables import SOURCES, SourceSet
 
 STAGING = "staging"
@@ -313,14 +313,53 @@ class Deployment:
             if df is not None:
                 df.unpersist()
 
+    def publishable(self, name: str, table: DataFrame, written: DataFrame, target, cutoff, rows=None) -> str:
+        """Writes a table's next version and returns its location.
+
+        A month-partitioned fact rewrites only the months the batch touches (the new
+        rows' months and the old months of rows it replaces) and reuses the folders of
+        every other month; other tables are written whole.
+        """
+        spec = SPECS[name]
+        if spec.partition_by is None:
+            return self.store.write(table, WAREHOUSE, name, cutoff)
+        column = spec.partition_by
+        previous = {}
+        if target is not None:
+            done = self._successes(WAREHOUSE, name, rows)
+            previous = manifest(done[-1].location) if done else {}
+        if target is None or not previous:
+            parts = self.store.write_partitioned(table, WAREHOUSE, name, cutoff, column)
+            return json.dumps(parts) if parts else self.store.write(table, WAREHOUSE, name, cutoff)
+        month = F.trunc(F.col(column), "month").cast("string")
+        keys = list(spec.natural_keys)
+        probe = written.select(*[F.col(k).alias(f"{k}_w") for k in keys])
+        replaced = target.join(probe, key_match(target, keys, spec.null_safe, "_w"), "left_semi")
+        touched = {
+            r[0] if r[0] is not None else NULL_MONTH
+            for r in written.select(month).unionByName(replaced.select(month)).distinct().collect()
+        }
+        touched_folders = [previous[m] for m in touched if m in previous]
+        rewritten = written
+        if touched_folders:
+            old = self.store.read(touched_folders, target.schema)
+            kept = old.join(probe, key_match(old, keys, spec.null_safe, "_w"), "left_anti")
+            rewritten = kept.select(*written.columns).unionByName(written)
+        parts = {m: f for m, f in previous.items() if m not in touched}
+        parts.update(self.store.write_partitioned(rewritten, WAREHOUSE, name, cutoff, column))
+        return json.dumps(parts)
+
     def table_checks(self, name: str, table: DataFrame, cutoff, dims: dict) -> DataFrame:
         """Not-null, unique keys, unknown member and relationships of one table version."""
         spec = SPECS[name]
         batch = table.filter(F.col("load_date") == ts(cutoff))
         checks = [quality.not_null(batch, [c for c in spec.not_null if c in table.columns], name)]
-        if spec.key is not None:
-            checks.append(quality.unique(table, [spec.key], name))
-        checks.append(quality.unique(table, list(spec.natural_keys), name))
+        key_sets = ([[spec.key]] if spec.key is not None else []) + [list(spec.natural_keys)]
+        for cols in key_sets:
+            if spec.kind == "fact":
+                checks.append(quality.unique_against(batch, table, cols, name))
+            else:
+                checks.append(quality.unique(table, cols, name))
         if spec.unknown is not None and spec.name_column in table.columns:
             checks.append(quality.unknown_member(table, spec.key, spec.name_column, spec.unknown_label, name))
         for column, dim_name, dim_key in spec.relationships:
@@ -349,8 +388,8 @@ class Deployment:
             missing = [d for d in spec.depends if d not in dims and d != "dim_date"]
             if missing:
                 raise RuntimeError(f"{name} needs {missing} refreshed first")
-            table, _ = self.build_table(name, N, L, dims, view=view, target=target)
-            location = self.store.write(table, WAREHOUSE, name, N)
+            table, written = self.build_table(name, N, L, dims, view=view, target=target)
+            location = self.publishable(name, table, written, target, N, rows)
             published = self.store.read(location)
             failures = [r.asDict() for r in self.table_checks(name, published, N, dims).collect()]
             stats = published.agg(

@@ -294,6 +294,7 @@ FACTS: dict[str, TableSpec] = {
                        ("salesperson_key", "dim_employee", "employee_key"),
                        ("picker_key", "dim_employee", "employee_key"), ("order_date_key", "dim_date", "date")),
         depends=("dim_city", "dim_customer", "dim_stock_item", "dim_employee", "dim_date"),
+        partition_by="order_date_key",
     ),
     "fact_sale": TableSpec(
         "fact_sale", "fact", "sale_key", ("source_invoice_line_id",),
@@ -310,6 +311,7 @@ FACTS: dict[str, TableSpec] = {
                        ("salesperson_key", "dim_employee", "employee_key"),
                        ("invoice_date_key", "dim_date", "date")),
         depends=("dim_city", "dim_customer", "dim_stock_item", "dim_employee", "dim_date"),
+        partition_by="invoice_date_key",
     ),
     "fact_purchase": TableSpec(
         "fact_purchase", "fact", "purchase_key", ("source_purchase_order_line_id",),
@@ -321,6 +323,7 @@ FACTS: dict[str, TableSpec] = {
         relationships=(("supplier_key", "dim_supplier", "supplier_key"),
                        ("stock_item_key", "dim_stock_item", "stock_item_key"), ("date_key", "dim_date", "date")),
         depends=("dim_supplier", "dim_stock_item", "dim_date"),
+        partition_by="date_key",
     ),
     "fact_movement": TableSpec(
         "fact_movement", "fact", "movement_key", ("source_stock_item_transaction_id",),
@@ -336,6 +339,7 @@ FACTS: dict[str, TableSpec] = {
                        ("transaction_type_key", "dim_transaction_type", "transaction_type_key"),
                        ("date_key", "dim_date", "date")),
         depends=("dim_stock_item", "dim_customer", "dim_supplier", "dim_transaction_type", "dim_date"),
+        partition_by="date_key",
     ),
     "fact_stock_holding": TableSpec(
         "fact_stock_holding", "fact", "stock_holding_key", ("stock_item_key",),
@@ -362,5 +366,6 @@ FACTS: dict[str, TableSpec] = {
                        ("transaction_type_key", "dim_transaction_type", "transaction_type_key"),
                        ("date_key", "dim_date", "date")),
         depends=("dim_customer", "dim_supplier", "dim_transaction_type", "dim_payment_method", "dim_date"),
+        partition_by="date_key",
     ),
 }

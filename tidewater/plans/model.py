@@ -36,6 +36,7 @@ class TableSpec:
     helpers: tuple[str, ...] = ()
     depends: tuple[str, ...] = ()
     version: int = 1
+    partition_by: str | None = None  # date column whose month partitions a fact
     extra: dict = field(default_factory=dict)
 
     @property

@@ -16,6 +16,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.session import label
@@ -59,6 +60,24 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
+
+def manifest(location: str | None) -> dict:
+    """Month -> folder of a partitioned version (empty for a single-folder version)."""
+    if location and location.startswith("{"):
+        return json.loads(location)
+    return {}
+
+
+def folders(location) -> list[str]:
+    if isinstance(location, (list, tuple)):
+        return list(location)
+    if location.startswith("{"):
+        return sorted(json.loads(location).values())
+    return [location]
+
+
 class Store:
     """Root folder of one warehouse deployment: staging, warehouse and ledgers."""
 
@@ -75,11 +94,25 @@ class Store:
         df.write.mode("errorifexists").parquet(location)
         return location
 
+    def write_partitioned(self, df: DataFrame, layer: str, table: str, cutoff, date_column: str) -> dict:
+        """Writes rows grouped by the month of ``date_column``; returns month -> folder."""
+        location = self.new_location(layer, table, cutoff)
+        month = F.trunc(F.col(date_column), "month").cast("string")
+        df.withColumn("_month", month).write.mode("errorifexists").partitionBy("_month").parquet(location)
+        return {
+            name.split("=", 1)[1]: f"{location}/{name}"
+            for name in child_names(self.spark, location)
+            if name.startswith("_month=")
+        }
+
     def read(self, locations, schema: StructType | str | None = None) -> DataFrame:
-        locations = [locations] if isinstance(locations, str) else list(locations)
+        """Reads one folder, a list of folders, or a month manifest written by ``write_partitioned``."""
+        locations = folders(locations)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
+        if len(locations) != 1:
+            reader = reader.option("recursiveFileLookup", "true")
         return reader.parquet(*locations)
 
     def ledger(self, name: str, schema: str) -> "Ledger":
