@@ -95,7 +95,13 @@ def upsert(
     updated = tagged.filter(F.col(key).isNotNull()).select(
         key, *natural_keys, *attrs, n.alias("load_date"), F.col("_prev").alias("last_load_date")
     )
-    inserted = assign_keys(tagged.filter(F.col(key).isNull()).drop(key, "_prev"), target, key, order).select(
+    new_rows = tagged.filter(F.col(key).isNull()).drop(key, "_prev")
+    new_count = new_rows.count()
+    if new_count == 0:
+        numbered = new_rows.withColumn(key, F.lit(None).cast("bigint"))
+    else:
+        numbered = assign_keys(new_rows, target, key, order, count=new_count)
+    inserted = numbered.select(
         key, *natural_keys, *attrs, n.alias("load_date"), F.lit(None).cast("timestamp_ntz").alias("last_load_date")
     )
     updated = updated.drop(*helpers)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import threading
+import time
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -75,6 +76,7 @@ class TableRun:
     rows_written: int = 0
     rows_total: int = 0
     failures: list | None = None
+    seconds: float = 0.0
 
 
 def _schema_from_snapshot(snapshot: str) -> StructType:
@@ -374,6 +376,7 @@ class Deployment:
         view = self.view_at(N)
 
         def one(name: str):
+            started = time.time()
             with self._lock:
                 rows = self.ledger_rows()
                 L = self.last_cutoff(WAREHOUSE, name, rows)
@@ -397,7 +400,7 @@ class Deployment:
             ).first()
             status = "Failed" if failures else "Success"
             run = TableRun(name, WAREHOUSE, L, N, status, int(stats["written"]), int(stats["written"]),
-                           int(stats["total"]), failures)
+                           int(stats["total"]), failures, round(time.time() - started, 3))
             if not failures:
                 self._record(run, published.schema, location)
             return run
