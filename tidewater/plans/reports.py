@@ -366,3 +366,81 @@ SELECT h.salesperson_person_id, p.full_name AS salesperson,
 FROM l JOIN h USING (invoice_id) LEFT JOIN p ON p.person_id = h.salesperson_person_id
 GROUP BY 1, 2, 3
 """
+
+CUSTOMERS_CHANGED_IN_WINDOW_SQL = """
+SELECT * FROM (
+  SELECT DISTINCT * FROM customer_versions WHERE valid_from <= TIMESTAMP '2015-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY valid_from DESC, valid_to DESC) = 1
+) WHERE valid_to >= TIMESTAMP '2015-01-01 00:00:00' AND valid_from > TIMESTAMP '2014-01-01 00:00:00'
+"""
+
+ORDER_LINE_CHANGES_SQL = """
+WITH l AS (
+  SELECT * FROM order_lines WHERE last_edited_when <= TIMESTAMP '2015-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY order_line_id ORDER BY last_edited_when DESC) = 1),
+h AS (
+  SELECT * FROM order_headers WHERE last_edited_when <= TIMESTAMP '2015-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY last_edited_when DESC) = 1)
+SELECT l.order_id, l.order_line_id, h.customer_id, l.stock_item_id, l.quantity, l.unit_price, h.order_date,
+       h.last_edited_when AS header_edited_when, l.last_edited_when AS line_edited_when
+FROM l JOIN h ON l.order_id = h.order_id
+WHERE h.last_edited_when > TIMESTAMP '2014-01-01 00:00:00' OR l.last_edited_when > TIMESTAMP '2014-01-01 00:00:00'
+"""
+
+ORDER_INVOICE_RECONCILIATION_SQL = """
+WITH o AS (
+  SELECT * FROM order_headers WHERE last_edited_when <= TIMESTAMP '2019-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY last_edited_when DESC) = 1),
+ol AS (
+  SELECT * FROM order_lines WHERE last_edited_when <= TIMESTAMP '2019-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY order_line_id ORDER BY last_edited_when DESC) = 1),
+i AS (
+  SELECT * FROM invoice_headers WHERE last_edited_when <= TIMESTAMP '2019-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY last_edited_when DESC) = 1),
+il AS (
+  SELECT * FROM invoice_lines WHERE last_edited_when <= TIMESTAMP '2019-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY invoice_line_id ORDER BY last_edited_when DESC) = 1),
+ordered AS (SELECT order_id, sum(quantity) AS q FROM ol GROUP BY order_id),
+invoiced AS (
+  SELECT i.order_id, coalesce(sum(il.quantity), 0) AS q
+  FROM i LEFT JOIN il ON il.invoice_id = i.invoice_id
+  WHERE NOT i.is_credit_note AND i.order_id IS NOT NULL GROUP BY i.order_id)
+SELECT o.order_id, o.customer_id, o.order_date, coalesce(ordered.q, 0) AS ordered, invoiced.q AS invoiced,
+       CASE WHEN invoiced.q IS NULL THEN 'not invoiced' ELSE 'quantity differs' END AS status
+FROM o LEFT JOIN ordered ON ordered.order_id = o.order_id LEFT JOIN invoiced ON invoiced.order_id = o.order_id
+WHERE invoiced.q IS NULL OR invoiced.q <> coalesce(ordered.q, 0)
+"""
+
+PRICE_DEVIATION_LINES_SQL = """
+WITH l AS (
+  SELECT * FROM order_lines WHERE last_edited_when <= TIMESTAMP '2019-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY order_line_id ORDER BY last_edited_when DESC) = 1),
+o AS (
+  SELECT * FROM order_headers WHERE last_edited_when <= TIMESTAMP '2019-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY last_edited_when DESC) = 1),
+v AS (
+  SELECT l.order_line_id, l.order_id, l.stock_item_id, o.order_date, l.unit_price AS line_price,
+         s.unit_price AS list_price, s.valid_to, CAST(o.order_date AS TIMESTAMP) AS at_instant
+  FROM l JOIN o ON o.order_id = l.order_id
+  JOIN stock_item_versions s ON s.stock_item_id = l.stock_item_id AND s.valid_from <= CAST(o.order_date AS TIMESTAMP)
+  QUALIFY row_number() OVER (PARTITION BY l.order_line_id ORDER BY s.valid_from DESC, s.valid_to DESC) = 1)
+SELECT order_line_id, order_id, stock_item_id, order_date, line_price, list_price, line_price - list_price AS difference
+FROM v WHERE valid_to >= at_instant AND line_price IS NOT NULL AND list_price IS NOT NULL AND line_price <> list_price
+"""
+
+DUPLICATE_EXTRACT_ROWS_SQL = """
+SELECT 'customer_versions' AS table_name, (SELECT count(*) FROM customer_versions) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_versions)) AS distinct_rows,
+       (SELECT count(DISTINCT customer_id) FROM customer_versions) AS distinct_ids
+UNION ALL SELECT 'order_headers', (SELECT count(*) FROM order_headers),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM order_headers)), (SELECT count(DISTINCT order_id) FROM order_headers)
+UNION ALL SELECT 'order_lines', (SELECT count(*) FROM order_lines),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM order_lines)),
+       (SELECT count(DISTINCT order_line_id) FROM order_lines)
+UNION ALL SELECT 'invoice_headers', (SELECT count(*) FROM invoice_headers),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM invoice_headers)),
+       (SELECT count(DISTINCT invoice_id) FROM invoice_headers)
+UNION ALL SELECT 'invoice_lines', (SELECT count(*) FROM invoice_lines),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM invoice_lines)),
+       (SELECT count(DISTINCT invoice_line_id) FROM invoice_lines)
+"""

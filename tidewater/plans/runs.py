@@ -439,3 +439,68 @@ def sales_batch_checks(spark, source_dir):
     dims = {t: d.table(t) for t in d.warehouse_tables if SPECS[t].kind != "fact"}
     out = [key_audit(d, t, d.table(t), cutoff, dims) for t in tables]
     return quality.failing(*out)
+
+
+# Reference SQL (DuckDB dialect) stating what some of these jobs return; the tests
+# compare each job with its statement over the same extracts.
+_BATCH = "{t} > TIMESTAMP '2014-01-01 00:00:00' AND {t} <= TIMESTAMP '2015-01-01 00:00:00'"
+
+#: Rows each staged table receives for the batch (2014-01-01, 2015-01-01].
+BATCH_WINDOW_SQL = {
+    table: f"SELECT *, TIMESTAMP '2015-01-01 00:00:00' AS load_date FROM {table} "
+           f"WHERE {_BATCH.format(t=SOURCES[table].time_column)}"
+    for table in SOURCES
+}
+
+ORDER_LINE_NOT_NULL_SQL = """
+WITH w AS (SELECT * FROM order_lines WHERE """ + _BATCH.format(t="last_edited_when") + """)
+SELECT 'not_null' AS "check", 'order_lines' AS table_name, column_name, error_count FROM (
+  UNPIVOT (SELECT count(*) FILTER (WHERE order_line_id IS NULL) AS order_line_id,
+                  count(*) FILTER (WHERE order_id IS NULL) AS order_id,
+                  count(*) FILTER (WHERE stock_item_id IS NULL) AS stock_item_id,
+                  count(*) FILTER (WHERE description IS NULL) AS description,
+                  count(*) FILTER (WHERE package_type_id IS NULL) AS package_type_id,
+                  count(*) FILTER (WHERE quantity IS NULL) AS quantity,
+                  count(*) FILTER (WHERE unit_price IS NULL) AS unit_price,
+                  count(*) FILTER (WHERE tax_rate IS NULL) AS tax_rate,
+                  count(*) FILTER (WHERE picked_quantity IS NULL) AS picked_quantity,
+                  count(*) FILTER (WHERE picking_completed_when IS NULL) AS picking_completed_when,
+                  count(*) FILTER (WHERE last_edited_by IS NULL) AS last_edited_by,
+                  count(*) FILTER (WHERE last_edited_when IS NULL) AS last_edited_when
+           FROM w)
+  ON COLUMNS(*) INTO NAME column_name VALUE error_count)
+"""
+
+ORDER_LINE_UNIQUE_SQL = """
+WITH w AS (SELECT * FROM order_lines WHERE """ + _BATCH.format(t="last_edited_when") + """)
+SELECT 'unique' AS "check", 'order_lines' AS table_name, 'order_line_id' AS column_name, count(*) AS error_count
+FROM (SELECT order_line_id FROM w GROUP BY order_line_id HAVING count(*) > 1)
+UNION ALL
+SELECT 'unique', 'order_lines', 'order_line_id,last_edited_when', count(*)
+FROM (SELECT order_line_id, last_edited_when FROM w GROUP BY 1, 2 HAVING count(*) > 1)
+"""
+
+ORDER_LINE_ITEM_RELATIONSHIP_SQL = """
+SELECT 'relationship' AS "check", 'order_lines' AS table_name, 'stock_item_id' AS column_name,
+       count(*) AS error_count
+FROM order_lines
+WHERE """ + _BATCH.format(t="last_edited_when") + """ AND stock_item_id IS NOT NULL
+  AND stock_item_id NOT IN (SELECT stock_item_id FROM stock_item_versions WHERE stock_item_id IS NOT NULL)
+"""
+
+INVOICE_LINE_EXPRESSIONS_SQL = """
+WITH w AS (SELECT * FROM invoice_lines WHERE """ + _BATCH.format(t="last_edited_when") + """)
+SELECT 'expression' AS "check", 'invoice_lines' AS table_name, 'extended_price' AS column_name,
+       count(*) FILTER (WHERE NOT (extended_price = quantity * unit_price + tax_amount)) AS error_count FROM w
+UNION ALL
+SELECT 'expression', 'invoice_lines', 'tax_amount',
+       count(*) FILTER (WHERE NOT (tax_amount * 100 = round(quantity * unit_price * tax_rate, 0))) FROM w
+"""
+
+INVOICES_AS_TEXT_SQL = """
+SELECT invoice_id, customer_id, invoice_date,
+       strftime(confirmed_delivery_time, '%Y-%m-%d %H:%M:%S.%f') AS confirmed_delivery_time,
+       strftime(last_edited_when, '%Y-%m-%d %H:%M:%S.%f') AS last_edited_when,
+       CAST(confirmed_delivery_time AS DATE) AS delivery_date_key,
+       '2015-01-01 00:00:00.000000' AS load_date
+FROM invoice_headers WHERE """ + _BATCH.format(t="last_edited_when")
