@@ -24,11 +24,18 @@ def _cols(names) -> list[str]:
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str] | str) -> DataFrame:
-    """One row per key: the row with the greatest ``order`` tuple (exact copies collapse)."""
+    """One row per key: the row with the greatest ``order`` tuple (exact copies collapse).
+
+    Rows tied on ``order`` are ranked by their remaining columns, so the choice does
+    not depend on partitioning or arrival order.
+    """
     keys, order = _cols(keys), _cols(order)
     rest = [c for c in df.columns if c not in keys]
+    tie_break = [c for c in rest if c not in order]
     picked = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order])).alias("_row")
+        F.max_by(
+            F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in [*order, *tie_break]])
+        ).alias("_row")
     )
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
 
