@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.money import MONEY, line_amounts
-from tidewater.operators.temporal import as_of, latest_edit
+from tidewater.operators.temporal import as_of, in_window, latest_edit
 from tidewater.plans.dimensions import codes_as_of
 from tidewater.plans.model import TableSpec
 from tidewater.session import ts
@@ -41,6 +41,37 @@ def _after(last_cutoff, *columns):
     return cond
 
 
+def touched_lines(
+    lines: DataFrame, headers: DataFrame, line_id: str, header_id: str, last_cutoff, cutoff,
+    triggers=(),
+) -> DataFrame:
+    """Ids of lines a batch can rewrite: lines edited in ``(L, N]``, lines of headers edited
+    in it, and lines naming an entity whose valid version changed in it.
+
+    ``triggers``: (line column, DataFrame of changed ids in a column of the same name).
+    Only these ids take part in the latest-version aggregation that follows, so a batch
+    shuffles the history of the lines it touches rather than the whole edit history.
+    """
+    window = in_window("last_edited_when", last_cutoff, cutoff)
+    ids = lines.filter(window).select(line_id)
+    edited_headers = headers.filter(window).select(header_id).distinct()
+    ids = ids.unionByName(lines.join(edited_headers, header_id, "left_semi").select(line_id))
+    for column, changed in triggers:
+        ids = ids.unionByName(lines.join(changed, column, "left_semi").select(line_id))
+    return ids.distinct()
+
+
+def _latest_touched(lines: DataFrame, headers: DataFrame, line_id: str, header_id: str, L, N, triggers=()):
+    """Latest versions (at or before ``N``) of the touched lines and of their headers."""
+    visible_lines = lines.filter(F.col("last_edited_when") <= ts(N))
+    visible_headers = headers.filter(F.col("last_edited_when") <= ts(N))
+    ids = touched_lines(visible_lines, visible_headers, line_id, header_id, L, N, triggers)
+    latest_lines = latest_edit(visible_lines.join(ids, line_id, "left_semi"), line_id, N)
+    parents = latest_lines.select(header_id).distinct()
+    latest_headers = latest_edit(visible_headers.join(parents, header_id, "left_semi"), header_id, N)
+    return latest_lines, latest_headers
+
+
 def _items_as_of(view, cutoff) -> DataFrame:
     return as_of(
         view("stock_item_versions").select("stock_item_id", "supplier_id", "valid_from", "valid_to"),
@@ -60,23 +91,22 @@ def _city_via_customer(df: DataFrame, dims, customer_col: str) -> DataFrame:
 
 
 def build_order(view, L, N, dims) -> DataFrame:
-    headers = latest_edit(
-        view("order_headers").select(
-            "order_id", "customer_id", "salesperson_person_id", "picked_by_person_id", "backorder_order_id",
-            "order_date", "picking_completed_when", "last_edited_when",
-        ),
-        "order_id",
-        N,
-    ).withColumnRenamed("last_edited_when", "_h_edit").withColumnRenamed("picking_completed_when", "_h_picked")
-    lines = latest_edit(
+    packages = codes_as_of(view, "PackageTypes", N, "package_type_id", "package", "_pkg_vf")
+    changed_packages = packages.filter(F.col("_pkg_vf") > ts(L)).select("package_type_id")
+    lines, headers = _latest_touched(
         view("order_lines").select(
             "order_line_id", "order_id", "stock_item_id", "description", "package_type_id", "quantity",
             "unit_price", "tax_rate", "last_edited_when",
         ),
-        "order_line_id",
-        N,
-    ).withColumnRenamed("last_edited_when", "_l_edit")
-    packages = codes_as_of(view, "PackageTypes", N, "package_type_id", "package", "_pkg_vf")
+        view("order_headers").select(
+            "order_id", "customer_id", "salesperson_person_id", "picked_by_person_id", "backorder_order_id",
+            "order_date", "picking_completed_when", "last_edited_when",
+        ),
+        "order_line_id", "order_id", L, N, [("package_type_id", changed_packages)],
+    )
+    headers = headers.withColumnRenamed("last_edited_when", "_h_edit").withColumnRenamed(
+        "picking_completed_when", "_h_picked")
+    lines = lines.withColumnRenamed("last_edited_when", "_l_edit")
     j = lines.join(headers, "order_id", "inner").join(packages, "package_type_id", "left")
     j = j.filter(_after(L, "_h_edit", "_l_edit", "_pkg_vf"))
     j = _city_via_customer(j, dims, "customer_id")
@@ -98,24 +128,23 @@ def build_order(view, L, N, dims) -> DataFrame:
 
 
 def build_sale(view, L, N, dims) -> DataFrame:
-    headers = latest_edit(
-        view("invoice_headers").select(
-            "invoice_id", "customer_id", "bill_to_customer_id", "salesperson_person_id", "invoice_date",
-            "confirmed_delivery_time", "last_edited_when",
-        ),
-        "invoice_id",
-        N,
-    ).withColumnRenamed("last_edited_when", "_h_edit")
-    lines = latest_edit(
+    packages = codes_as_of(view, "PackageTypes", N, "package_type_id", "package", "_pkg_vf")
+    items = _items_as_of(view, N)
+    lines, headers = _latest_touched(
         view("invoice_lines").select(
             "invoice_line_id", "invoice_id", "stock_item_id", "description", "package_type_id", "quantity",
             "unit_price", "tax_rate", "tax_amount", "line_profit", "extended_price", "last_edited_when",
         ),
-        "invoice_line_id",
-        N,
-    ).withColumnRenamed("last_edited_when", "_l_edit")
-    packages = codes_as_of(view, "PackageTypes", N, "package_type_id", "package", "_pkg_vf")
-    items = _items_as_of(view, N)
+        view("invoice_headers").select(
+            "invoice_id", "customer_id", "bill_to_customer_id", "salesperson_person_id", "invoice_date",
+            "confirmed_delivery_time", "last_edited_when",
+        ),
+        "invoice_line_id", "invoice_id", L, N,
+        [("package_type_id", packages.filter(F.col("_pkg_vf") > ts(L)).select("package_type_id")),
+         ("stock_item_id", items.filter(F.col("_item_vf") > ts(L)).select("stock_item_id"))],
+    )
+    headers = headers.withColumnRenamed("last_edited_when", "_h_edit")
+    lines = lines.withColumnRenamed("last_edited_when", "_l_edit")
     j = (
         lines.join(headers, "invoice_id", "inner")
         .join(packages, "package_type_id", "left")
@@ -156,19 +185,25 @@ def build_sale(view, L, N, dims) -> DataFrame:
 
 
 def build_purchase(view, L, N, dims) -> DataFrame:
-    orders = latest_edit(view("purchase_orders"), "purchase_order_id", N).select(
+    packages = codes_as_of(view, "PackageTypes", N, "package_type_id", "package", "_pkg_vf")
+    items = _items_as_of(view, N)
+    raw_lines = view("purchase_order_lines")
+    line_supplier = F.col("supplier_id") if "supplier_id" in raw_lines.columns else F.lit(None).cast("bigint")
+    lines, orders = _latest_touched(
+        raw_lines.select(
+            "purchase_order_line_id", "purchase_order_id", "stock_item_id", "ordered_outers", "received_outers",
+            "package_type_id", "is_order_line_finalized", line_supplier.alias("_l_supplier"), "last_edited_when",
+        ),
+        view("purchase_orders").select("purchase_order_id", "supplier_id", "order_date", "last_edited_when"),
+        "purchase_order_line_id", "purchase_order_id", L, N,
+        [("package_type_id", packages.filter(F.col("_pkg_vf") > ts(L)).select("package_type_id")),
+         ("stock_item_id", items.filter(F.col("_item_vf") > ts(L)).select("stock_item_id"))],
+    )
+    orders = orders.select(
         "purchase_order_id", F.col("supplier_id").alias("_h_supplier"), "order_date",
         F.col("last_edited_when").alias("_h_edit"),
     )
-    lines = latest_edit(view("purchase_order_lines"), "purchase_order_line_id", N)
-    line_supplier = F.col("supplier_id") if "supplier_id" in lines.columns else F.lit(None).cast("bigint")
-    lines = lines.select(
-        "purchase_order_line_id", "purchase_order_id", "stock_item_id", "ordered_outers", "received_outers",
-        "package_type_id", "is_order_line_finalized", line_supplier.alias("_l_supplier"),
-        F.col("last_edited_when").alias("_l_edit"),
-    )
-    packages = codes_as_of(view, "PackageTypes", N, "package_type_id", "package", "_pkg_vf")
-    items = _items_as_of(view, N)
+    lines = lines.withColumnRenamed("last_edited_when", "_l_edit")
     j = (
         lines.join(orders, "purchase_order_id", "inner")
         .join(packages, "package_type_id", "left")
