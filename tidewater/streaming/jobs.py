@@ -154,14 +154,18 @@ def hourly_order_value_stream(spark: SparkSession, source_dir: str, root: str |
     """Order line value per hour of edit time; rows later than the watermark are dropped."""
     root = root or new_workspace(spark, "stream-hourly")
     out = f"{root}/hourly_order_value"
+    epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+    # Watermarks need zone-aware timestamps: read the naive edit time as UTC wall clock
+    # through epoch microseconds, which does not depend on the session time zone.
     lines = line_stream(spark, source_dir, "order_lines").withColumn(
-        "event_time", F.col("last_edited_when").cast("timestamp"))
+        "event_time", F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {epoch}, last_edited_when)")))
     value = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")
     hourly = (
         lines.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour"))
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(value).cast("decimal(28,2)").alias("order_value"))
-        .select(F.col("window.start").cast("timestamp_ntz").alias("hour_start"), "lines", "order_value")
+        .select(F.expr(f"timestampadd(MICROSECOND, unix_micros(window.start), {epoch})").alias("hour_start"),
+                "lines", "order_value")
     )
     q = (hourly.writeStream.outputMode("append").format("parquet")
          .option("checkpointLocation", f"{root}/_checkpoints/hourly").trigger(availableNow=True).start(out))
