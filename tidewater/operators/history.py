@@ -109,3 +109,11 @@ def trim_batch_ledger(batches: DataFrame, table_ledger: DataFrame, cutoff) -> Da
     keep_early = batches.filter(F.col("cutoff") <= ts(cutoff))
     late = batches.filter(F.col("cutoff") > ts(cutoff)).join(later, "schema_name", "left_semi")
     return keep_early.unionByName(late)
+
+
+def purge_uncommitted(staged: DataFrame, ledger: DataFrame, table: str, initial, schema_name: str = "staging",
+                      load_date: str = "load_date") -> DataFrame:
+    """Staged rows a successful batch published: rows newer than the table's last
+    successful cutoff (the initial one if none) belong to an unfinished attempt."""
+    last = successes(ledger, schema_name).filter(F.col("table_name") == table).agg(F.max("cutoff")).first()[0]
+    return staged.filter(F.col(load_date) <= ts(last or initial))
