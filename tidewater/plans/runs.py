@@ -93,6 +93,11 @@ def supplier_dimension(spark, source_dir):
     return warehouse_table(spark, source_dir, "dim_supplier")
 
 
+def date_dimension(spark, source_dir):
+    """Date dimension after the schedule: one row per day with calendar and fiscal labels."""
+    return warehouse_table(spark, source_dir, "dim_date")
+
+
 def order_fact(spark, source_dir):
     """Order line fact after the schedule."""
     return warehouse_table(spark, source_dir, "fact_order")
