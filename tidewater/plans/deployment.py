@@ -315,8 +315,9 @@ class Deployment:
             if df is not None:
                 df.unpersist()
 
-    def publishable(self, name: str, table: DataFrame, written: DataFrame, target, cutoff, rows=None) -> str:
-        """Writes a table's next version and returns its location.
+    def publishable(self, name: str, table: DataFrame, written: DataFrame, target, cutoff, rows=None):
+        """Writes a table's next version; returns its location and the folders holding
+        the rows this batch wrote.
 
         A month-partitioned fact rewrites only the months the batch touches (the new
         rows' months and the old months of rows it replaces) and reuses the folders of
@@ -324,7 +325,8 @@ class Deployment:
         """
         spec = SPECS[name]
         if spec.partition_by is None:
-            return self.store.write(table, WAREHOUSE, name, cutoff)
+            location = self.store.write(table, WAREHOUSE, name, cutoff)
+            return location, [location]
         column = spec.partition_by
         previous = {}
         if target is not None:
@@ -332,7 +334,10 @@ class Deployment:
             previous = manifest(done[-1].location) if done else {}
         if target is None or not previous:
             parts = self.store.write_partitioned(table, WAREHOUSE, name, cutoff, column)
-            return json.dumps(parts) if parts else self.store.write(table, WAREHOUSE, name, cutoff)
+            if not parts:
+                location = self.store.write(table, WAREHOUSE, name, cutoff)
+                return location, [location]
+            return json.dumps(parts), sorted(parts.values())
         month = F.trunc(F.col(column), "month").cast("string")
         keys = list(spec.natural_keys)
         probe = written.select(*[F.col(k).alias(f"{k}_w") for k in keys])
@@ -348,13 +353,17 @@ class Deployment:
             kept = old.join(probe, key_match(old, keys, spec.null_safe, "_w"), "left_anti")
             rewritten = kept.select(*written.columns).unionByName(written)
         parts = {m: f for m, f in previous.items() if m not in touched}
-        parts.update(self.store.write_partitioned(rewritten, WAREHOUSE, name, cutoff, column))
-        return json.dumps(parts)
-
-    def table_checks(self, name: str, table: DataFrame, cutoff, dims: dict) -> DataFrame:
-        """Not-null, unique keys, unknown member and relationships of one table version."""
+        fresh = self.store.write_partitioned(rewritten, WAREHOUSE, name, cutoff, column)
+        parts.update(fresh)
+        return json.dumps(parts), sorted(fresh.values())
+
+    def table_checks(self, name: str, table: DataFrame, cutoff, dims: dict, batch: DataFrame | None = None) -> DataFrame:
+        """Not-null, unique keys, unknown member and relationships of one table version;
+        ``batch`` (default: the table's rows stamped with the cutoff) holds the rows the
+        batch wrote."""
         spec = SPECS[name]
-        batch = table.filter(F.col("load_date") == ts(cutoff))
+        if batch is None:
+            batch = table.filter(F.col("load_date") == ts(cutoff))
         checks = [quality.not_null(batch, [c for c in spec.not_null if c in table.columns], name)]
         key_sets = ([[spec.key]] if spec.key is not None else []) + [list(spec.natural_keys)]
         for cols in key_sets:
@@ -392,12 +401,14 @@ class Deployment:
             if missing:
                 raise RuntimeError(f"{name} needs {missing} refreshed first")
             table, written = self.build_table(name, N, L, dims, view=view, target=target)
-            location = self.publishable(name, table, written, target, N, rows)
+            location, batch_folders = self.publishable(name, table, written, target, N, rows)
             published = self.store.read(location)
-            failures = [r.asDict() for r in self.table_checks(name, published, N, dims).collect()]
-            stats = published.agg(
-                F.count(F.lit(1)).alias("total"), F.count_if(F.col("load_date") == ts(N)).alias("written")
-            ).first()
+            batch = self.store.read(batch_folders, published.schema).filter(F.col("load_date") == ts(N)).persist()
+            try:
+                failures = [r.asDict() for r in self.table_checks(name, published, N, dims, batch).collect()]
+                stats = {"written": batch.count(), "total": published.count()}
+            finally:
+                batch.unpersist()
             status = "Failed" if failures else "Success"
             run = TableRun(name, WAREHOUSE, L, N, status, int(stats["written"]), int(stats["written"]),
                            int(stats["total"]), failures, round(time.time() - started, 3))
