@@ -24,6 +24,7 @@ class UpsertResult:
     table: DataFrame
     written: DataFrame
     cached: DataFrame | None = None
+    replaced: DataFrame | None = None
 
     def release(self) -> None:
         """Frees the cached change set once the table version has been written."""
@@ -64,6 +65,7 @@ def upsert(
     null_safe: bool = False,
     unknown_member: DataFrame | None = None,
     helpers: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> UpsertResult:
     """Applies a change set at batch ``cutoff``.
 
@@ -73,7 +75,8 @@ def upsert(
     ``changes`` holds natural keys and attributes.  Existing rows (never the key-0
     unknown member) keep their key; new rows get the previous maximum key plus
     their rank in ``order`` (default: the natural keys).  ``unknown_member`` is
-    added when the table is first created.
+    added when the table is first created.  ``carry`` names target columns whose old
+    values of replaced rows are returned as ``replaced`` (``_old_<column>``).
     """
     natural_keys = list(natural_keys)
     order = list(order or natural_keys)
@@ -81,7 +84,8 @@ def upsert(
     n = ts(cutoff)
     if target is not None:
         existing = target.filter(F.col(key) != 0).select(
-            *[F.col(k).alias(f"{k}_t") for k in natural_keys], F.col(key), F.col("load_date").alias("_prev")
+            *[F.col(k).alias(f"{k}_t") for k in natural_keys], F.col(key), F.col("load_date").alias("_prev"),
+            *[F.col(c).alias(f"_old_{c}") for c in carry],
         )
         tagged = changes.join(existing, _match(changes, existing, natural_keys, null_safe, "_t"), "left").drop(
             *[f"{k}_t" for k in natural_keys]
@@ -90,12 +94,14 @@ def upsert(
         tagged = changes.withColumn(key, F.lit(None).cast("bigint")).withColumn(
             "_prev", F.lit(None).cast("timestamp_ntz")
         )
+        for c in carry:
+            tagged = tagged.withColumn(f"_old_{c}", F.lit(None))
     tagged = tagged.persist()
 
     updated = tagged.filter(F.col(key).isNotNull()).select(
         key, *natural_keys, *attrs, n.alias("load_date"), F.col("_prev").alias("last_load_date")
     )
-    new_rows = tagged.filter(F.col(key).isNull()).drop(key, "_prev")
+    new_rows = tagged.filter(F.col(key).isNull()).drop(key, "_prev", *[f"_old_{c}" for c in carry])
     new_count = new_rows.count()
     if new_count == 0:
         numbered = new_rows.withColumn(key, F.lit(None).cast("bigint"))
@@ -123,7 +129,8 @@ def upsert(
             )
             table = member.unionByName(table)
             written = member.unionByName(written)
-    return UpsertResult(table=table, written=written, cached=tagged)
+    replaced = tagged.filter(F.col(key).isNotNull()).select(*[f"_old_{c}" for c in carry]) if carry else None
+    return UpsertResult(table=table, written=written, cached=tagged, replaced=replaced)
 
 
 def ensure_unknown_member(table: DataFrame, key: str, member: DataFrame) -> DataFrame:

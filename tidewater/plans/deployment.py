@@ -278,8 +278,12 @@ class Deployment:
             *[F.lit(spec.unknown.get(c)).cast(types.get(c, "bigint")).alias(c) for c in columns]
         )
 
-    def build_table(self, name: str, cutoff, last_cutoff, dims: dict, view=None, target=None):
-        """Computes a table's next version for window ``(L, N]`` without writing it."""
+    def build_table(self, name: str, cutoff, last_cutoff, dims: dict, view=None, target=None,
+                    with_replaced: bool = False):
+        """Computes a table's next version for window ``(L, N]`` without writing it.
+
+        With ``with_replaced``, also returns the old partition dates of the rows the
+        batch replaces (None when the table is not partitioned)."""
         spec = SPECS[name]
         N = to_datetime(cutoff)
         view = view or self.view_at(N)
@@ -292,7 +296,7 @@ class Deployment:
                 "last_load_date", F.lit(None).cast("timestamp_ntz")
             ).select(*columns)
             table = written if target is None else target.select(*columns).unionByName(written)
-            return table, written
+            return (table, written, None) if with_replaced else (table, written)
         changes = spec.build(view, last_cutoff, N, dims)
         attrs = [c for c in columns if c not in (spec.key, *spec.natural_keys, "load_date", "last_load_date")]
         changes = changes.select(*spec.natural_keys, *attrs, *spec.helpers)
@@ -302,9 +306,12 @@ class Deployment:
         result = upsert(
             target, changes, spec.key, spec.natural_keys, N, order=list(spec.order or spec.natural_keys),
             null_safe=spec.null_safe, unknown_member=unknown, helpers=spec.helpers,
+            carry=[spec.partition_by] if spec.partition_by and target is not None else [],
         )
         with self._lock:
             self._cached.append(result.cached)
+        if with_replaced:
+            return result.table.select(*columns), result.written, result.replaced
         return result.table.select(*columns), result.written
 
     def release(self) -> None:
@@ -315,7 +322,8 @@ class Deployment:
             if df is not None:
                 df.unpersist()
 
-    def publishable(self, name: str, table: DataFrame, written: DataFrame, target, cutoff, rows=None):
+    def publishable(self, name: str, table: DataFrame, written: DataFrame, target, cutoff, rows=None,
+                    replaced: DataFrame | None = None):
         """Writes a table's next version; returns its location and the folders holding
         the rows this batch wrote.
 
@@ -341,10 +349,12 @@ class Deployment:
         month = F.trunc(F.col(column), "month").cast("string")
         keys = list(spec.natural_keys)
         probe = written.select(*[F.col(k).alias(f"{k}_w") for k in keys])
-        replaced = target.join(probe, key_match(target, keys, spec.null_safe, "_w"), "left_semi")
+        if replaced is None:
+            replaced = target.join(probe, key_match(target, keys, spec.null_safe, "_w"), "left_semi").select(column)
+        old_month = F.trunc(F.col(replaced.columns[0]), "month").cast("string").alias("_m")
         touched = {
             r[0] if r[0] is not None else NULL_MONTH
-            for r in written.select(month).unionByName(replaced.select(month)).distinct().collect()
+            for r in written.select(month.alias("_m")).unionByName(replaced.select(old_month)).distinct().collect()
         }
         touched_folders = [previous[m] for m in touched if m in previous]
         rewritten = written
@@ -400,8 +410,9 @@ class Deployment:
             missing = [d for d in spec.depends if d not in dims and d != "dim_date"]
             if missing:
                 raise RuntimeError(f"{name} needs {missing} refreshed first")
-            table, written = self.build_table(name, N, L, dims, view=view, target=target)
-            location, batch_folders = self.publishable(name, table, written, target, N, rows)
+            table, written, replaced = self.build_table(name, N, L, dims, view=view, target=target,
+                                                        with_replaced=True)
+            location, batch_folders = self.publishable(name, table, written, target, N, rows, replaced)
             published = self.store.read(location)
             batch = self.store.read(batch_folders, published.schema).filter(F.col("load_date") == ts(N)).persist()
             try:
