@@ -18,7 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -218,12 +218,13 @@ class Deployment:
             source = self.sources[table]
             window = source.filter(in_window(spec.time_column, L, N)).withColumn("load_date", ts(N))
             window = self.conform(window, schema)
-            location = self.store.write(window, STAGING, table, N)
+            observed = Observation(f"stage_{table}")
+            location = self.store.write(window.observe(observed, F.count(F.lit(1)).alias("rows")), STAGING, table, N)
             if stop_after_write is not None and stop_after_write(table):
                 raise BatchStopped(f"stopped after writing {table} at {N}")
             staged = self.store.read(location, schema)
             expected = source.filter(in_window(spec.time_column, L, N))
-            source_count = expected.count()
+            source_count = observed.get["rows"]
             staged_count = staged.count()
             compare = [f.name for f in schema.fields if f.name != "load_date" and f.name in expected.columns]
             mismatches = quality.sample_mismatches(
