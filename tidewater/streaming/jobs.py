@@ -23,11 +23,12 @@ from tidewater.session import new_workspace
 
 
 def line_stream(spark: SparkSession, source_dir: str, table: str, max_files: int = 1) -> DataFrame:
-    """A file stream of one extract under its declared schema."""
+    """A file stream of one extract under its declared schema: every ``<table>*.parquet``
+    file arriving in the folder, oldest first."""
     return (
         spark.readStream.schema(SOURCES[table].schema)
         .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", f"{table}.parquet")
+        .option("pathGlobFilter", f"{table}*.parquet")
         .parquet(source_dir)
     )
 
