@@ -126,3 +126,67 @@ def test_city_dimension(spark, sf):
                "latest_recorded_population": 0}
     model = run_model(build, unknown)
     compare(runs.city_dimension(spark, sf), model, "source_city_id", "city_key", list(unknown))
+
+
+def test_stock_item_dimension(spark, sf):
+    items, code = load(sf, "stock_item_versions"), load(sf, "code_versions")
+
+    def build(L, N):
+        its, colors, packs = as_of(items, "stock_item_id", N), codes(code, "Colors", N), codes(code, "PackageTypes", N)
+        out = {}
+        for k, it in its.items():
+            col, unit, outer = colors.get(it["color_id"]), packs.get(it["unit_package_id"]), packs.get(
+                it["outer_package_id"])
+            vfs = [it["valid_from"]] + [x["valid_from"] for x in (col, unit, outer) if x is not None]
+            if any(after(v, L) for v in vfs):
+                out[k] = {
+                    "stock_item": it["stock_item_name"], "color": col["code_name"] if col else "N/A",
+                    "selling_package": unit["code_name"] if unit else None,
+                    "buying_package": outer["code_name"] if outer else None,
+                    "brand": it["brand"] if it["brand"] is not None else "",
+                    "size": it["size"] if it["size"] is not None else "",
+                    "is_chiller_stock": 1 if it["is_chiller_stock"] else 0,
+                    "unit_price": it["unit_price"], "quantity_per_outer": it["quantity_per_outer"],
+                }
+        return out
+
+    unknown = {"stock_item": "Unknown", "color": "N/A", "selling_package": "N/A", "buying_package": "N/A",
+               "brand": "N/A", "size": "N/A", "is_chiller_stock": 0, "unit_price": 0, "quantity_per_outer": 0}
+    model = run_model(build, unknown)
+    compare(runs.stock_item_dimension(spark, sf), model, "source_stock_item_id", "stock_item_key", list(unknown))
+
+
+def test_supplier_dimension(spark, sf):
+    sups, code, people = load(sf, "supplier_versions"), load(sf, "code_versions"), load(sf, "person_versions")
+
+    def build(L, N):
+        ss, cats, ppl = as_of(sups, "supplier_id", N), codes(code, "SupplierCategories", N), as_of(
+            people, "person_id", N)
+        out = {}
+        for k, s in ss.items():
+            cat, con = cats.get(s["supplier_category_id"]), ppl.get(s["primary_contact_person_id"])
+            vfs = [s["valid_from"]] + [x["valid_from"] for x in (cat, con) if x is not None]
+            if any(after(v, L) for v in vfs):
+                out[k] = {"supplier": s["supplier_name"], "category": cat["code_name"] if cat else None,
+                          "primary_contact": con["full_name"] if con else None,
+                          "supplier_reference": s["supplier_reference"], "payment_days": s["payment_days"],
+                          "postal_code": s["delivery_postal_code"]}
+        return out
+
+    unknown = {"supplier": "Unknown", "category": "N/A", "primary_contact": "N/A", "supplier_reference": None,
+               "payment_days": 0, "postal_code": "N/A"}
+    model = run_model(build, unknown)
+    compare(runs.supplier_dimension(spark, sf), model, "source_supplier_id", "supplier_key", list(unknown))
+
+
+def test_employee_dimension(spark, sf):
+    people = load(sf, "person_versions")
+
+    def build(L, N):
+        return {k: {"employee": p["full_name"], "preferred_name": p["preferred_name"],
+                    "is_salesperson": p["is_salesperson"], "photo": p["photo"]}
+                for k, p in as_of(people, "person_id", N).items() if after(p["valid_from"], L) and p["is_employee"]}
+
+    unknown = {"employee": "Unknown", "preferred_name": "N/A", "is_salesperson": False, "photo": None}
+    model = run_model(build, unknown)
+    compare(runs.employee_dimension(spark, sf), model, "source_employee_id", "employee_key", list(unknown))
