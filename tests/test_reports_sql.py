@@ -102,3 +102,8 @@ def test_reconciliation_reports(spark, duck, sf):
          ["order_line_id", "order_id", "stock_item_id", "order_date", "line_price", "list_price", "difference"])
     same(reports.duplicate_extract_rows(spark, sf), duck, reports.DUPLICATE_EXTRACT_ROWS_SQL,
          ["table_name", "rows", "distinct_rows", "distinct_ids"])
+
+
+def test_category_sales_as_of_invoice(spark, duck, sf):
+    same(reports.category_sales_as_of_invoice(spark, sf), duck, reports.CATEGORY_SALES_AS_OF_INVOICE_SQL,
+         ["category", "calendar_year", "invoice_lines", "extended_price"])

@@ -444,3 +444,30 @@ UNION ALL SELECT 'invoice_lines', (SELECT count(*) FROM invoice_lines),
        (SELECT count(*) FROM (SELECT DISTINCT * FROM invoice_lines)),
        (SELECT count(DISTINCT invoice_line_id) FROM invoice_lines)
 """
+
+CATEGORY_SALES_AS_OF_INVOICE_SQL = """
+WITH i AS (
+  SELECT * FROM invoice_headers WHERE last_edited_when <= TIMESTAMP '2019-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY last_edited_when DESC) = 1),
+il AS (
+  SELECT * FROM invoice_lines WHERE last_edited_when <= TIMESTAMP '2019-01-01 00:00:00'
+  QUALIFY row_number() OVER (PARTITION BY invoice_line_id ORDER BY last_edited_when DESC) = 1),
+c AS (
+  SELECT i.invoice_id, CASE WHEN v.valid_to >= CAST(i.invoice_date AS TIMESTAMP) THEN v.customer_category_id END
+         AS category_id
+  FROM i LEFT JOIN customer_versions v
+    ON v.customer_id = i.customer_id AND v.valid_from <= CAST(i.invoice_date AS TIMESTAMP)
+  QUALIFY row_number() OVER (PARTITION BY i.invoice_id ORDER BY v.valid_from DESC NULLS LAST,
+                                                                v.valid_to DESC NULLS LAST) = 1),
+k AS (
+  SELECT c.invoice_id, CASE WHEN v.valid_to >= CAST(i.invoice_date AS TIMESTAMP) THEN v.code_name END AS category
+  FROM c JOIN i USING (invoice_id)
+  LEFT JOIN (SELECT * FROM code_versions WHERE list_name = 'CustomerCategories') v
+    ON v.code_id = c.category_id AND v.valid_from <= CAST(i.invoice_date AS TIMESTAMP)
+  QUALIFY row_number() OVER (PARTITION BY c.invoice_id ORDER BY v.valid_from DESC NULLS LAST,
+                                                                v.valid_to DESC NULLS LAST) = 1)
+SELECT coalesce(k.category, 'N/A') AS category, year(i.invoice_date)::INT AS calendar_year,
+       count(*) AS invoice_lines, sum(il.extended_price) AS extended_price
+FROM il JOIN i USING (invoice_id) JOIN k USING (invoice_id)
+GROUP BY 1, 2
+"""
