@@ -431,8 +431,8 @@ class Deployment:
         chosen = [t for t in self.warehouse_tables if tables is None or t in tables]
         runs = []
         try:
-            for kind in ("dimension", "date", "fact"):
-                group = [t for t in chosen if SPECS[t].kind == kind]
+            for kinds in (("dimension", "date"), ("fact",)):
+                group = [t for t in chosen if SPECS[t].kind in kinds]
                 runs += [r for r in self._run_all(one, group) if r is not None]
         finally:
             self.release()
