@@ -79,7 +79,7 @@ class TableRun:
     seconds: float = 0.0
 
 
-def _schema_from_snapshot(snapshot: str) -> StructType:
+def schema_from_snapshot(snapshot: str) -> StructType:
     cols = json.loads(snapshot)
     return StructType.fromDDL(", ".join(f"`{c['column_name']}` {c['data_type']}" for c in cols))
 
@@ -174,7 +174,7 @@ class Deployment:
 
     def staged_schema(self, table: str, rows=None) -> StructType:
         done = self._successes(STAGING, table, rows)
-        return _schema_from_snapshot(done[-1].table_schema) if done else self.base_staged_schema(table)
+        return schema_from_snapshot(done[-1].table_schema) if done else self.base_staged_schema(table)
 
     def staged(self, table: str, upto=None, rows=None) -> DataFrame:
         """Rows of a staged table: the batches its successful ledger rows publish."""
@@ -271,7 +271,7 @@ class Deployment:
         done = self._successes(WAREHOUSE, name, rows, at)
         if not done:
             return None
-        return self.store.read(done[-1].location, _schema_from_snapshot(done[-1].table_schema))
+        return self.store.read(done[-1].location, schema_from_snapshot(done[-1].table_schema))
 
     def _unknown_row(self, spec, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
         types = {f.name: f.dataType for f in changes.schema.fields}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.calendar import fiscal_year, month_start
 from tidewater.operators.chains import resolve_chains
-from tidewater.operators.temporal import as_of, as_of_each, changed_in_window, latest_edit, latest_per_key
+from tidewater.operators.temporal import as_of, as_of_each, changed_in_window, latest_edit
 from tidewater.session import ts
 from tidewater.sources.tables import SourceSet
 
