@@ -48,3 +48,13 @@ def test_latest_edit_ignores_later_rows_and_file_order(spark):
     got = sorted((r.id, r.qty) for r in latest_edit(df, "id", N).collect())
     assert got == [(1, 4), (2, 9)]
     assert latest_edit(df, "id", N).filter(F.col("id") == 1).count() == 1
+
+
+def test_union_versions_then_as_of(spark):
+    from tidewater.operators.temporal import union_versions
+
+    current = versions(spark, [(1, "new", N, OPEN)])
+    archive = versions(spark, [(1, "old", L, N), (1, "new", N, OPEN)])
+    assert union_versions(current, archive).count() == 3
+    assert union_versions(current, archive, distinct=True).count() == 2
+    assert [r.name for r in as_of(union_versions(current, archive), "id", N).collect()] == ["new"]

@@ -132,3 +132,10 @@ def as_of_each(
     keep = F.col("_vt").isNotNull() & (F.col("_vt") >= F.col("_at"))
     out = [F.when(keep, F.col(f"_v_{c}")).alias(f"{prefix}{c}") for c in columns]
     return best.select(*fact_cols, *out)
+
+
+def union_versions(current: DataFrame, archive: DataFrame, distinct: bool = False) -> DataFrame:
+    """Current and archived versions of an entity as one set (by column name); ``distinct``
+    collapses rows repeated across the two."""
+    out = current.unionByName(archive, allowMissingColumns=True)
+    return out.dropDuplicates() if distinct else out
