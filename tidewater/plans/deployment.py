@@ -368,6 +368,29 @@ class Deployment:
         parts.update(fresh)
         return json.dumps(parts), sorted(fresh.values())
 
+    def audit(self, name: str, cutoff) -> DataFrame:
+        """Recomputes the batch a table recorded at ``cutoff`` (from the version before it,
+        the sources visible then and the dimensions as published at the cutoff) and
+        reconciles it with the published rows of that batch, by natural key.  Dimension
+        rows with key 0 are left out; dimension keys compare as stored, which is stable."""
+        N = to_datetime(cutoff)
+        row = [r for r in self._successes(WAREHOUSE, name) if r.cutoff == N][0]
+        spec = SPECS[name]
+        before = self.table(name, at=row.last_cutoff) if row.last_cutoff > self.initial else None
+        if before is not None and before.columns != self.table(name, at=N).columns:
+            before = before.select(*[c for c in self.table(name, at=N).columns if c in before.columns])
+        dims = {d: self.table(d, at=N) for d in spec.depends if self.table(d, at=N) is not None}
+        _, expected = self.build_table(name, N, row.last_cutoff, dims, view=self.view_at(N), target=before)
+        actual = self.table(name, at=N).filter(F.col("load_date") == ts(N))
+        if spec.key is not None:
+            actual, expected = actual.filter(F.col(spec.key) != 0), expected.filter(F.col(spec.key) != 0)
+        compare = [c for c in actual.columns
+                   if c not in (spec.key, *spec.natural_keys, "load_date", "last_load_date") and c in expected.columns]
+        try:
+            return quality.reconcile(actual, expected, list(spec.natural_keys), compare).persist()
+        finally:
+            self.release()
+
     def table_checks(self, name: str, table: DataFrame, cutoff, dims: dict, batch: DataFrame | None = None) -> DataFrame:
         """Not-null, unique keys, unknown member and relationships of one table version;
         ``batch`` (default: the table's rows stamped with the cutoff) holds the rows the

@@ -103,6 +103,13 @@ def order_fact(spark, source_dir):
     return warehouse_table(spark, source_dir, "fact_order")
 
 
+def order_fact_audit(spark, source_dir, cutoff="2015-01-01"):
+    """Recomputes the order fact's 2015-01-01 batch from staging and reconciles it with
+    the published batch; no rows means the stored batch is what its inputs produce."""
+    d = warehouse(spark, SourceSet(spark, source_dir), ["fact_order"], staged=True, label="audit")
+    return d.audit("fact_order", cutoff)
+
+
 def sale_fact(spark, source_dir):
     """Invoice line fact after the schedule."""
     return warehouse_table(spark, source_dir, "fact_sale")
