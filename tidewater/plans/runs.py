@@ -257,50 +257,62 @@ def staged_batch(spark: SparkSession, source_dir: str, table: str, last_cutoff=W
 
 
 def stage_code_lists(spark, source_dir):
+    """Stages code lists for (2014-01-01, 2015-01-01] after a first batch; the batch's rows."""
     return staged_batch(spark, source_dir, "code_versions")
 
 
 def stage_countries(spark, source_dir):
+    """Stages countries for (2014-01-01, 2015-01-01] after a first batch; the batch's rows."""
     return staged_batch(spark, source_dir, "country_versions")
 
 
 def stage_provinces(spark, source_dir):
+    """Stages states and provinces for (2014-01-01, 2015-01-01] after a first batch; the batch's rows."""
     return staged_batch(spark, source_dir, "province_versions")
 
 
 def stage_cities(spark, source_dir):
+    """Stages cities for (2014-01-01, 2015-01-01] after a first batch; the batch's rows."""
     return staged_batch(spark, source_dir, "city_versions")
 
 
 def stage_people(spark, source_dir):
+    """Stages people for (2014-01-01, 2015-01-01] after a first batch; the batch's rows."""
     return staged_batch(spark, source_dir, "person_versions")
 
 
 def stage_suppliers(spark, source_dir):
+    """Stages suppliers for (2014-01-01, 2015-01-01] after a first batch; the batch's rows."""
     return staged_batch(spark, source_dir, "supplier_versions")
 
 
 def stage_stock_items(spark, source_dir):
+    """Stages stock items for (2014-01-01, 2015-01-01] after a first batch; the batch's rows."""
     return staged_batch(spark, source_dir, "stock_item_versions")
 
 
 def stage_customers(spark, source_dir):
+    """Stages customers for (2014-01-01, 2015-01-01] after a first batch; the batch's rows."""
     return staged_batch(spark, source_dir, "customer_versions")
 
 
 def stage_orders(spark, source_dir):
+    """Stages sales order headers for (2014-01-01, 2015-01-01] after a first batch; the batch's rows."""
     return staged_batch(spark, source_dir, "order_headers")
 
 
 def stage_order_lines(spark, source_dir):
+    """Stages sales order lines for (2014-01-01, 2015-01-01] after a first batch; the batch's rows."""
     return staged_batch(spark, source_dir, "order_lines")
 
 
 def stage_invoices(spark, source_dir):
+    """Stages invoice headers for (2014-01-01, 2015-01-01] after a first batch; the batch's rows."""
     return staged_batch(spark, source_dir, "invoice_headers")
 
 
 def stage_invoice_lines(spark, source_dir):
+    """Stages invoice lines for (2014-01-01, 2015-01-01] after a first batch; the batch's rows."""
     return staged_batch(spark, source_dir, "invoice_lines")
 
 
