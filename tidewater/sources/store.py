@@ -3,10 +3,10 @@
 Nothing is overwritten or deleted.  A batch writes its result to a fresh folder;
 the table ledger row that records the batch names that folder, which publishes
 it.  A staged table is the union of the folders its successful ledger rows name;
-a warehouse table is the folder of its latest successful row.  Rolling back or
-retrying therefore only changes which folders the ledgers name.  Ledgers are tiny
-(one row per table and batch); each change writes the whole ledger as the next
-numbered version.
+a warehouse table is the folder (or, for a month-partitioned fact, the manifest of
+month folders) of its latest successful row.  Rolling back or retrying therefore
+only changes which folders the ledgers name.  Ledgers are tiny (one row per table
+and batch); each change writes the whole ledger as the next numbered version.
 """
 
 from __future__ import annotations
