@@ -324,9 +324,10 @@ class Deployment:
                 df.unpersist()
 
     def publishable(self, name: str, table: DataFrame, written: DataFrame, target, cutoff, rows=None,
-                    replaced: DataFrame | None = None):
+                    replaced: DataFrame | None = None, previous: dict | None = None):
         """Writes a table's next version; returns its location and the folders holding
-        the rows this batch wrote.
+        the rows this batch wrote.  ``previous`` (month -> folder) names the version
+        ``target`` was read from when it is not the table's latest published one.
 
         A month-partitioned fact rewrites only the months the batch touches (the new
         rows' months and the old months of rows it replaces) and reuses the folders of
@@ -337,10 +338,11 @@ class Deployment:
             location = self.store.write(table, WAREHOUSE, name, cutoff)
             return location, [location]
         column = spec.partition_by
-        previous = {}
-        if target is not None:
-            done = self._successes(WAREHOUSE, name, rows)
-            previous = manifest(done[-1].location) if done else {}
+        if previous is None:
+            previous = {}
+            if target is not None:
+                done = self._successes(WAREHOUSE, name, rows)
+                previous = manifest(done[-1].location) if done else {}
         if target is None or not previous:
             parts = self.store.write_partitioned(table, WAREHOUSE, name, cutoff, column)
             if not parts:
