@@ -324,10 +324,12 @@ class Deployment:
                 df.unpersist()
 
     def publishable(self, name: str, table: DataFrame, written: DataFrame, target, cutoff, rows=None,
-                    replaced: DataFrame | None = None, previous: dict | None = None):
+                    replaced: DataFrame | None = None, previous: dict | None = None,
+                    extra_months=(), adjust_old=None):
         """Writes a table's next version; returns its location and the folders holding
         the rows this batch wrote.  ``previous`` (month -> folder) names the version
-        ``target`` was read from when it is not the table's latest published one.
+        ``target`` was read from when it is not the table's latest published one;
+        ``extra_months`` are rewritten as well, their old rows passed through ``adjust_old``.
 
         A month-partitioned fact rewrites only the months the batch touches (the new
         rows' months and the old months of rows it replaces) and reuses the folders of
@@ -358,11 +360,13 @@ class Deployment:
         touched = {
             r[0] if r[0] is not None else NULL_MONTH
             for r in written.select(month.alias("_m")).unionByName(replaced.select(old_month)).distinct().collect()
-        }
+        } | set(extra_months)
         touched_folders = [previous[m] for m in touched if m in previous]
         rewritten = written
         if touched_folders:
             old = self.store.read(touched_folders, target.schema)
+            if adjust_old is not None:
+                old = adjust_old(old)
             kept = old.join(probe, key_match(old, keys, spec.null_safe, "_w"), "left_anti")
             rewritten = kept.select(*written.columns).unionByName(written)
         parts = {m: f for m, f in previous.items() if m not in touched}
