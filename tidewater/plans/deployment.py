@@ -113,7 +113,7 @@ class Deployment:
         self.migration_ledger = self.store.ledger("migrations", MIGRATION_LEDGER)
         self._lock = threading.RLock()
         self._cached: list = []
-        self.parallelism = max(1, min(8, spark.sparkContext.defaultParallelism))
+        self.parallelism = max(1, min(4, spark.sparkContext.defaultParallelism))
 
     def _run_all(self, fn, items) -> list:
         """Runs independent tables as concurrent Spark jobs; results keep the input order."""
