@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
-from tidewater.llm.tables import read_table, saved
+from tidewater.llm.tables import read_table, sampled, saved
 
 #: Most vectors of one side that a task compares at a time.
 BLOCK = 4096
@@ -26,8 +26,8 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 
 
 def choose_pivots(vectors: DataFrame, n: int, sample_rows: int = 2000) -> np.ndarray:
-    """``n`` unit vectors far from each other, out of ``sample_rows`` chosen by hash."""
-    rows = vectors.orderBy(F.xxhash64("vector")).limit(sample_rows).select("vector").toPandas()
+    """``n`` unit vectors far from each other, out of about ``sample_rows`` drawn at random."""
+    rows = sampled(vectors, sample_rows).select("vector").toPandas()
     unit = _unit(rows["vector"])
     chosen, near = [0], unit @ unit[0]
     while len(chosen) < min(n, len(unit)):

@@ -45,3 +45,12 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 def fold(column: str, buckets: int):
     """CRC-32 of an id's decimal text modulo ``buckets``; null ids fall into no fold."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % buckets
+
+
+def sampled(df: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows of a stored table, or all if it has no more.
+
+    Each row is drawn by itself, so nothing is sorted or gathered in one task.
+    """
+    share = rows / max(rows, df.count())
+    return df if share == 1 else df.sample(share, seed=7)

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import fold, read_table, saved
+from tidewater.llm.tables import fold, read_table, sampled, saved
 
 _WORD = re.compile(r"[^\W\d_]+")
 #: Insults common in English, French, German and Spanish, as a first lexicon voter.
@@ -28,8 +28,6 @@ _MASKED = re.compile(r"[*@#$]+[a-z]{1,4}\b")
 #: Learnt terms are dealt over so many lexicon voters, by rank.
 LEXICONS = 4
 VOTERS = LEXICONS + 6
-#: Tasks that share the work on the labelled sample.
-TASKS = 32
 
 
 @dataclass
@@ -217,14 +215,14 @@ def fit_toxicity(
 ) -> tuple[ToxicityModel, DataFrame]:
     """The fitted model and the evidence found in every row of (doc_id, text).
 
-    ``labelled`` has (text, toxic) with toxic 0 or 1; other rows are left out.  Up to
-    ``fit_rows`` of them, chosen by hash, give the lexicon voters their terms; the classifier
+    ``labelled`` has (text, toxic) with toxic 0 or 1; other rows are left out.  About
+    ``fit_rows`` of them, drawn at random, give the lexicon voters their terms; the classifier
     is fitted on those and on as many texts on which some voter spoke.  The label model rests
     on the votes of all rows.  Null and empty texts get the score of a text without evidence;
     repeated rows are scored alike.  Without labelled rows only the built-in voters speak.
     """
     usable = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    sample = saved(usable.orderBy(F.xxhash64("text"), "toxic").limit(fit_rows).repartition(TASKS), "labelled")
+    sample = saved(sampled(usable, fit_rows), "labelled")
     lexicon = documents.sparkSession.sparkContext.broadcast(learn_terms(sample, max_terms))
     votes_of, found = _votes_of(lexicon), "votes int, terms array<int>, words long"
     evidence = saved(documents.select("doc_id", "text").mapInPandas(votes_of, f"doc_id long, {found}"), "evidence")
@@ -238,7 +236,7 @@ def fit_toxicity(
     belief = label_model(patterns)
     rows = known.select("votes", "terms", "words")
     spoken, silent = evidence.select(rows.columns).where("votes > 0"), evidence.select(rows.columns).where("votes = 0")
-    rows = rows.unionByName(spoken.orderBy(F.xxhash64("terms", "words")).limit(fit_rows)).unionByName(silent.limit(1000)).toPandas()
+    rows = rows.unionByName(sampled(spoken, fit_rows)).unionByName(sampled(silent, 1000)).toPandas()
     x = _inputs(list(rows["terms"]), rows["votes"].to_numpy(), rows["words"].to_numpy(), width - 7)
     return ToxicityModel(lexicon, fit_linear(x, rows["votes"].map(belief).to_numpy())), evidence
 

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import read_table, saved
+from tidewater.llm.tables import read_table, sampled, saved
 from tidewater.session import new_workspace
 
 #: Magic number of the skippable frame that holds a file's dictionary.
@@ -78,14 +78,14 @@ def write_archives(pages: DataFrame, folder: str, dictionary_pages: int = 2000,
     """Writes a record for each page into ``*.warc.zst`` files below ``folder``.
 
     Each file starts with a skippable frame that holds the dictionary, built from the records
-    of ``dictionary_pages`` pages chosen by hash (of very long ones the first 16,384 characters),
+    of about ``dictionary_pages`` pages drawn at random (of very long ones the first 16,384 characters),
     and goes on with one frame per record.  Returns the stored list of finished files
     (``path``, ``records``, ``bytes``).  A task that runs again writes new files, and only files
     of the attempt that counted are listed, so lost executors leave no half-written archive in
     use.  ``folder`` must be reachable from all executors.
     """
     date = date or dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    sample = pages.orderBy(F.xxhash64("page_id", "url")).limit(dictionary_pages).select("page_id", "url", F.substring("html", 1, 16384).alias("html"))
+    sample = sampled(pages, dictionary_pages).select("page_id", "url", F.substring("html", 1, 16384).alias("html"))
     records = []
     for row in sample.toLocalIterator():
         payload = (row["html"] or "").encode("utf-8", "replace")
