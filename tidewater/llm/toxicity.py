@@ -215,14 +215,14 @@ def fit_toxicity(
 ) -> tuple[ToxicityModel, DataFrame]:
     """The fitted model and the evidence found in every row of (doc_id, text).
 
-    ``labelled`` has (text, toxic) with toxic 0 or 1; other rows are left out.  About
-    ``fit_rows`` of them, drawn at random, give the lexicon voters their terms; the classifier
-    is fitted on those and on as many texts on which some voter spoke.  The label model rests
+    ``labelled`` has (text, toxic) with toxic 0 or 1; other rows are left out.  All of them give
+    the lexicon voters their terms, so they should be a bounded sample; the classifier is
+    fitted on them and on about ``fit_rows`` texts on which some voter spoke.  The label model rests
     on the votes of all rows.  Null and empty texts get the score of a text without evidence;
     repeated rows are scored alike.  Without labelled rows only the built-in voters speak.
     """
     usable = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    sample = saved(sampled(usable, fit_rows), "labelled")
+    sample = saved(usable, "labelled")
     lexicon = documents.sparkSession.sparkContext.broadcast(learn_terms(sample, max_terms))
     votes_of, found = _votes_of(lexicon), "votes int, terms array<int>, words long"
     evidence = saved(documents.select("doc_id", "text").mapInPandas(votes_of, f"doc_id long, {found}"), "evidence")
@@ -241,10 +241,14 @@ def fit_toxicity(
     return ToxicityModel(lexicon, fit_linear(x, rows["votes"].map(belief).to_numpy())), evidence
 
 
-def labelled_texts(spark: SparkSession, sf_dir: str, documents: DataFrame) -> DataFrame:
-    """Texts with a toxicity label, without those whose CRC-32 fold of 3 is 1."""
-    labels = read_table(spark, sf_dir, "labels").where(fold("doc_id", 3) != 1).select("doc_id", "toxic").distinct()
-    return documents.select("doc_id", "text").join(labels, "doc_id")
+def labelled_texts(spark: SparkSession, sf_dir: str, documents: DataFrame, rows: int = 20_000) -> DataFrame:
+    """Texts with a toxicity label, without those whose CRC-32 fold of 3 is 1.
+
+    Of more labels than that, about ``rows`` drawn at random are used.  They go to the documents,
+    so no text is shuffled to find its label.
+    """
+    labels = sampled(read_table(spark, sf_dir, "labels").where(fold("doc_id", 3) != 1), rows)
+    return documents.select("doc_id", "text").join(F.broadcast(labels.select("doc_id", "toxic").distinct()), "doc_id")
 
 
 def drop_toxic(documents: DataFrame, labelled: DataFrame, threshold: float = 0.7) -> DataFrame:
