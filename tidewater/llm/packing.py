@@ -52,11 +52,10 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     used = 0
     for i, size in enumerate(lengths.tolist()):
         # Change of the sum for each gap from ``size`` to ``capacity``; the last is a new bin.
-        change = open_bins[: capacity - size + 1] - open_bins[size:]
-        change[0] = -open_bins[size]
-        change[1:] += 1
-        change[-1] = open_bins[capacity - size] + (size < capacity)
+        change = 2 * (open_bins[: capacity - size + 1] - open_bins[size:]) + 2
+        change[0] = 1 - 2 * open_bins[size]
         change[:-1][open_bins[size:capacity] == 0] = np.iinfo(np.int64).max
+        change[-1] = 2 * open_bins[capacity - size] + 1 if size < capacity else 0
         gap = size + int(change.argmin())
         if gap == capacity:
             number, used = used, used + 1
