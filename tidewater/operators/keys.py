@@ -17,14 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def sequence_numbers(df: DataFrame, order: Sequence[Column | str], start: int, out: str) -> DataFrame:
     """Adds ``out`` = ``start`` + the row's 1-based rank in ``order`` (which must be total)."""
     ranged = (
-        df.repartitionByRange(_partitions(df), *order)
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
@@ -39,19 +35,6 @@ def sequence_numbers(df: DataFrame, order: Sequence[Column | str], start: int, o
     return numbered.drop("_part", "_pos", "_first", "_before")
 
 
-#: New-row counts up to this bound are numbered by one ordered window in a single task.
-SMALL_BATCH = 200_000
-
-
-def number_rows(df: DataFrame, order: Sequence[Column | str], start: int, out: str, count: int) -> DataFrame:
-    """Like ``sequence_numbers``, choosing the plan by the (already known) row count: a
-    single ordered window for a set proven small, the range-partitioned path otherwise."""
-    if count <= SMALL_BATCH:
-        w = Window.orderBy(*order)
-        return df.withColumn(out, (F.lit(start) + F.row_number().over(w)).cast("bigint"))
-    return sequence_numbers(df, order, start, out)
-
-
 def max_key(df: DataFrame | None, key: str) -> int:
     """The largest key in a table, 0 if it is empty or missing."""
     if df is None:
@@ -61,11 +44,7 @@ def max_key(df: DataFrame | None, key: str) -> int:
 
 
 def assign_keys(
-    new_rows: DataFrame, existing: DataFrame | None, key: str, order: Sequence[Column | str],
-    count: int | None = None,
+    new_rows: DataFrame, existing: DataFrame | None, key: str, order: Sequence[Column | str]
 ) -> DataFrame:
     """Numbers new rows after the largest existing key, in ``order``, without gaps."""
-    start = max_key(existing, key)
-    if count is None:
-        return sequence_numbers(new_rows, order, start, key)
-    return number_rows(new_rows, order, start, key, count)
+    return sequence_numbers(new_rows, order, max_key(existing, key), key)

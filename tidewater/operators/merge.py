@@ -102,11 +102,10 @@ def upsert(
         key, *natural_keys, *attrs, n.alias("load_date"), F.col("_prev").alias("last_load_date")
     )
     new_rows = tagged.filter(F.col(key).isNull()).drop(key, "_prev", *[f"_old_{c}" for c in carry])
-    new_count = new_rows.count()
-    if new_count == 0:
+    if new_rows.isEmpty():
         numbered = new_rows.withColumn(key, F.lit(None).cast("bigint"))
     else:
-        numbered = assign_keys(new_rows, target, key, order, count=new_count)
+        numbered = assign_keys(new_rows, target, key, order)
     inserted = numbered.select(
         key, *natural_keys, *attrs, n.alias("load_date"), F.lit(None).cast("timestamp_ntz").alias("last_load_date")
     )

@@ -202,7 +202,10 @@ class Deployment:
         stop_after_write: Callable[[str], bool] | None = None,
         fail_checks: Sequence[str] = (),
     ) -> list[TableRun]:
-        """Stages every due source for window ``(L, N]`` and records ledgers."""
+        """Stages every due source for window ``(L, N]`` and records ledgers.
+
+        ``tables`` limits the run; the batch counts as complete only once every table of the
+        deployment has been staged."""
         N = to_datetime(cutoff)
 
         def one(table: str):
@@ -237,7 +240,7 @@ class Deployment:
 
         chosen = list(tables or self.staging_tables)
         runs = [r for r in self._run_all(one, chosen) if r is not None]
-        self._complete(STAGING, chosen, N)
+        self._complete(STAGING, self.staging_tables, N)
         return runs
 
     # ---------------------------------------------------------------- warehouse
@@ -420,7 +423,10 @@ class Deployment:
         return quality.failing(*checks)
 
     def refresh(self, cutoff, tables: Sequence[str] | None = None) -> list[TableRun]:
-        """Refreshes dimensions, then facts, up to ``N``; failing tables get no ledger row."""
+        """Refreshes dimensions, then facts, up to ``N``; failing tables get no ledger row.
+
+        A fact is left for the next run if a dimension that it uses failed in this one, so it is
+        never published without the keys which that dimension would have supplied."""
         N = to_datetime(cutoff)
         view = self.view_at(N)
 
@@ -461,7 +467,8 @@ class Deployment:
         runs = []
         try:
             for kinds in (("dimension", "date"), ("fact",)):
-                group = [t for t in chosen if SPECS[t].kind in kinds]
+                failed = {r.table_name for r in runs if r.status != "Success"}
+                group = [t for t in chosen if SPECS[t].kind in kinds and failed.isdisjoint(SPECS[t].depends)]
                 runs += [r for r in self._run_all(one, group) if r is not None]
         finally:
             self.release()
