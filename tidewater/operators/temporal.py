@@ -5,7 +5,7 @@ version with the greatest ``valid_from <= t`` (ties: the greatest ``valid_to``),
 kept only while ``t <= valid_to``; so a version ending exactly at ``t`` loses to a
 successor starting at ``t``, and a deleted entity vanishes after its end.
 
-Latest-per-key uses ``max_by`` over a struct: an aggregate with a map-side partial
+Latest-per-key takes the greatest struct led by the order columns: an aggregate with a map-side partial
 step, so a key holding many rows is combined before the shuffle.
 """
 
@@ -30,13 +30,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str
     not depend on partitioning or arrival order.
     """
     keys, order = _cols(keys), _cols(order)
-    rest = [c for c in df.columns if c not in keys]
-    tie_break = [c for c in rest if c not in order]
-    picked = df.groupBy(*keys).agg(
-        F.max_by(
-            F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in [*order, *tie_break]])
-        ).alias("_row")
-    )
+    rest = [*order, *[c for c in df.columns if c not in keys and c not in order]]
+    picked = df.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in rest])).alias("_row"))
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
 
 

@@ -37,7 +37,7 @@ from tidewater.plans.facts import FACTS
 from tidewater.plans.model import INITIAL_CUTOFF
 from tidewater.session import to_datetime, ts
 from tidewater.sources.store import NULL_MONTH, Store, manifest
-from tidewater.sources.tables import SOURCES, SourceSet
+from tidewater.sources.tables import SALES_SOURCES, SOURCES, SourceSet
 
 STAGING = "staging"
 WAREHOUSE = "warehouse"
@@ -103,7 +103,7 @@ class Deployment:
         self.sources = sources
         self.initial = to_datetime(initial_cutoff)
         self.read_staging = read_staging
-        self.staging_tables = list(staging_tables or SOURCES)
+        self.staging_tables = list(staging_tables or SALES_SOURCES)
         self.warehouse_tables = [t for t in WAREHOUSE_ORDER if t in (warehouse_tables or WAREHOUSE_ORDER)]
         self.staged_columns = dict(staged_columns or {})
         self.migrations = list(migrations)

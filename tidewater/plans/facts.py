@@ -185,33 +185,18 @@ def build_sale(view, L, N, dims) -> DataFrame:
 
 
 def build_purchase(view, L, N, dims) -> DataFrame:
+    """Purchase lines, which carry the supplier and date of their order."""
     packages = codes_as_of(view, "PackageTypes", N, "package_type_id", "package", "_pkg_vf")
-    items = _items_as_of(view, N)
-    raw_lines = view("purchase_order_lines")
-    line_supplier = F.col("supplier_id") if "supplier_id" in raw_lines.columns else F.lit(None).cast("bigint")
-    lines, orders = _latest_touched(
-        raw_lines.select(
-            "purchase_order_line_id", "purchase_order_id", "stock_item_id", "ordered_outers", "received_outers",
-            "package_type_id", "is_order_line_finalized", line_supplier.alias("_l_supplier"), "last_edited_when",
+    lines = latest_edit(
+        view("purchase_order_lines").select(
+            "purchase_order_line_id", "purchase_order_id", "supplier_id", "order_date", "stock_item_id",
+            "ordered_outers", "received_outers", "package_type_id", "is_order_line_finalized", "last_edited_when",
         ),
-        view("purchase_orders").select("purchase_order_id", "supplier_id", "order_date", "last_edited_when"),
-        "purchase_order_line_id", "purchase_order_id", L, N,
-        [("package_type_id", packages.filter(F.col("_pkg_vf") > ts(L)).select("package_type_id")),
-         ("stock_item_id", items.filter(F.col("_item_vf") > ts(L)).select("stock_item_id"))],
+        "purchase_order_line_id", N,
     )
-    orders = orders.select(
-        "purchase_order_id", F.col("supplier_id").alias("_h_supplier"), "order_date",
-        F.col("last_edited_when").alias("_h_edit"),
-    )
-    lines = lines.withColumnRenamed("last_edited_when", "_l_edit")
-    j = (
-        lines.join(orders, "purchase_order_id", "inner")
-        .join(packages, "package_type_id", "left")
-        .join(items, "stock_item_id", "left")
-    )
-    j = j.filter(_after(L, "_h_edit", "_l_edit", "_pkg_vf", "_item_vf"))
-    j = j.withColumn("_supplier", F.coalesce("_l_supplier", "_h_supplier"))
-    j = lookup_key(j, dims["dim_supplier"], "_supplier", "source_supplier_id", "supplier_key", "supplier_key")
+    j = lines.join(packages, "package_type_id", "left").join(_items_as_of(view, N), "stock_item_id", "left")
+    j = j.filter(_after(L, "last_edited_when", "_pkg_vf", "_item_vf"))
+    j = lookup_key(j, dims["dim_supplier"], "supplier_id", "source_supplier_id", "supplier_key", "supplier_key")
     j = lookup_key(
         j, dims["dim_stock_item"], "stock_item_id", "source_stock_item_id", "stock_item_key", "stock_item_key",
         extra=[("quantity_per_outer", "_per_outer")],

@@ -19,7 +19,7 @@ from tidewater.operators.temporal import extract_edits, extract_versions
 from tidewater.plans.deployment import SPECS, STAGING, WAREHOUSE, Deployment
 from tidewater.plans.model import SCHEDULE
 from tidewater.session import new_workspace, ts
-from tidewater.sources.tables import MAX_LENGTH, NOT_NULL, SOURCES, SourceSet
+from tidewater.sources.tables import MAX_LENGTH, NOT_NULL, SALES_SOURCES, SOURCES, SourceSet
 
 WINDOW = ("2014-01-01", "2015-01-01")
 
@@ -342,7 +342,7 @@ def order_lines_schema_snapshot(spark, source_dir):
 
 def load_staging_batch(spark, source_dir):
     """Stages every source at 2014-01-01 then 2015-01-01; the second run's ledger rows."""
-    d = staging(spark, SourceSet(spark, source_dir), SOURCES, label="load")
+    d = staging(spark, SourceSet(spark, source_dir), SALES_SOURCES, label="load")
     d.stage(WINDOW[1])
     rows = d.table_ledger.read().filter((F.col("schema_name") == STAGING) & (F.col("cutoff") == ts(WINDOW[1])))
     return rows.select("table_name", "last_cutoff", "cutoff", "status", "row_count")
@@ -473,7 +473,7 @@ _BATCH = "{t} > TIMESTAMP '2014-01-01 00:00:00' AND {t} <= TIMESTAMP '2015-01-01
 BATCH_WINDOW_SQL = {
     table: f"SELECT *, TIMESTAMP '2015-01-01 00:00:00' AS load_date FROM {table} "
            f"WHERE {_BATCH.format(t=SOURCES[table].time_column)}"
-    for table in SOURCES
+    for table in SALES_SOURCES
 }
 
 ORDER_LINE_NOT_NULL_SQL = """

@@ -66,6 +66,25 @@ _SCHEMAS = {
     "package_type_id bigint, quantity int, unit_price decimal(18,2), tax_rate decimal(18,3), "
     "tax_amount decimal(18,2), line_profit decimal(18,2), extended_price decimal(18,2), "
     "last_edited_by bigint, last_edited_when timestamp_ntz",
+    "purchase_order_lines": "purchase_order_line_id bigint, purchase_order_id bigint, supplier_id bigint, "
+    "order_date date, delivery_method_id bigint, contact_person_id bigint, expected_delivery_date date, "
+    "supplier_reference string, is_order_finalized boolean, comments string, stock_item_id bigint, "
+    "ordered_outers int, description string, received_outers int, package_type_id bigint, "
+    "expected_unit_price_per_outer decimal(18,2), last_receipt_date date, is_order_line_finalized boolean, "
+    "last_edited_by bigint, last_edited_when timestamp_ntz",
+    "account_transactions": "account_transaction_id bigint, is_payable boolean, customer_id bigint, "
+    "supplier_id bigint, transaction_type_id bigint, invoice_id bigint, purchase_order_id bigint, "
+    "payment_method_id bigint, supplier_invoice_number string, transaction_date date, "
+    "amount_excluding_tax decimal(18,2), tax_amount decimal(18,2), transaction_amount decimal(18,2), "
+    "outstanding_balance decimal(18,2), finalization_date date, is_finalized boolean, last_edited_by bigint, "
+    "last_edited_when timestamp_ntz",
+    "stock_item_transactions": "stock_item_transaction_id bigint, stock_item_id bigint, transaction_type_id bigint, "
+    "customer_id bigint, invoice_id bigint, supplier_id bigint, purchase_order_id bigint, "
+    "transaction_occurred_when timestamp_ntz, quantity decimal(18,3), last_edited_by bigint, "
+    "last_edited_when timestamp_ntz",
+    "stock_item_holdings": "stock_item_id bigint, quantity_on_hand int, bin_location string, "
+    "last_stocktake_quantity int, last_cost_price decimal(18,2), reorder_level int, target_stock_level int, "
+    "last_edited_by bigint, last_edited_when timestamp_ntz",
 }
 
 #: Declared NOT NULL columns, as the sources' own definitions state them.
@@ -125,9 +144,19 @@ SOURCES: dict[str, SourceSpec] = {
         SourceSpec("order_lines", EDITED, ("order_id", "order_line_id")),
         SourceSpec("invoice_headers", EDITED, ("invoice_id",)),
         SourceSpec("invoice_lines", EDITED, ("invoice_id", "invoice_line_id")),
+        SourceSpec("purchase_order_lines", EDITED, ("purchase_order_id", "purchase_order_line_id")),
+        SourceSpec("account_transactions", EDITED, ("account_transaction_id",)),
+        SourceSpec("stock_item_transactions", EDITED, ("stock_item_transaction_id",)),
+        SourceSpec("stock_item_holdings", EDITED, ("stock_item_id",)),
     ]
 }
 
+#: Purchasing, stock and ledger extracts; deployments that need them name them.
+SUPPLY_SOURCES = ("purchase_order_lines", "account_transactions", "stock_item_transactions", "stock_item_holdings")
+
+#: Master data and sales extracts, which every deployment stages unless it names its own.
+SALES_SOURCES = tuple(name for name in SOURCES if name not in SUPPLY_SOURCES)
+
 #: The unique id of each source row version besides its time columns.
 ENTITY_ID = {
     "code_versions": ("list_name", "code_id"),
