@@ -24,6 +24,11 @@ MIGRATION_LEDGER = (
     "table_name string, schema_name string, migration string, applied_at timestamp_ntz, status string, "
     "processed_at timestamp_ntz"
 )
+#: What a migration changed about batches recorded before it: their columns and, where data was rewritten, the folder.
+REVISION_LEDGER = (
+    "table_name string, schema_name string, cutoff timestamp_ntz, table_schema string, location string, "
+    "applied_at timestamp_ntz"
+)
 
 
 def successes(ledger: DataFrame, schema_name: str) -> DataFrame:

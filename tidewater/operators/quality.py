@@ -153,3 +153,30 @@ def failing(*results: DataFrame) -> DataFrame:
     for r in results[1:]:
         out = out.unionByName(r)
     return out.filter(F.col("error_count") > 0)
+
+
+def failing_rows(df: DataFrame, conditions: dict, table: str) -> DataFrame:
+    """Every row once for each named SQL condition that is false for it; a NULL result passes."""
+    failed = [F.when(~F.expr(condition), F.lit(name)) for name, condition in conditions.items()]
+    names = F.array_compact(F.array(*failed)) if failed else F.array().cast("array<string>")
+    return df.select(F.explode(names).alias("check"), F.lit(table).alias("table_name"), "*")
+
+
+def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Counts of two tables and of the rows that only one of them holds.
+
+    Repeated rows match one to one, NULL equals NULL, and a column that one side lacks
+    counts as NULL there.  One grouping over all columns serves both directions.
+    """
+    sides = before.withColumn("_before", F.lit(1)).withColumn("_after", F.lit(0)).unionByName(
+        after.withColumn("_before", F.lit(0)).withColumn("_after", F.lit(1)), allowMissingColumns=True)
+    columns = [c for c in sides.columns if c not in ("_before", "_after")]
+    groups = sides.groupBy(*columns).agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
+
+    def total(column, name):
+        return F.coalesce(F.sum(column), F.lit(0)).cast("bigint").alias(name)
+
+    surplus = F.col("_before") - F.col("_after")
+    return groups.agg(total(F.col("_before"), "rows_before"), total(F.col("_after"), "rows_after"),
+                      total(F.greatest(surplus, F.lit(0)), "missing_rows"),
+                      total(F.greatest(-surplus, F.lit(0)), "extra_rows"))

@@ -18,7 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,7 @@ from tidewater.operators import quality
 from tidewater.operators.history import (
     BATCH_LEDGER,
     MIGRATION_LEDGER,
+    REVISION_LEDGER,
     TABLE_LEDGER,
     completed_batch,
 )
@@ -97,7 +98,10 @@ class Deployment:
         staged_columns: dict | None = None,
         migrations: Sequence[Migration] = (),
         spec_version: int = 1,
+        row_checks: dict[str, dict[str, str]] | None = None,
     ):
+        """``row_checks`` adds checks of the user's own: table -> name -> SQL condition that
+        every row of a batch must meet."""
         self.spark = spark
         self.store = Store(spark, root)
         self.sources = sources
@@ -108,9 +112,11 @@ class Deployment:
         self.staged_columns = dict(staged_columns or {})
         self.migrations = list(migrations)
         self.spec_version = spec_version
+        self.row_checks = dict(row_checks or {})
         self.table_ledger = self.store.ledger("tables", TABLE_LEDGER)
         self.batch_ledger = self.store.ledger("batches", BATCH_LEDGER)
         self.migration_ledger = self.store.ledger("migrations", MIGRATION_LEDGER)
+        self.revision_ledger = self.store.ledger("revisions", REVISION_LEDGER)
         self._lock = threading.RLock()
         self._cached: list = []
         self.parallelism = max(1, min(4, spark.sparkContext.defaultParallelism))
@@ -125,7 +131,33 @@ class Deployment:
 
     # ------------------------------------------------------------------ ledgers
     def ledger_rows(self) -> list:
-        return self.table_ledger.rows()
+        """Recorded batches of every table as they read after migrations.
+
+        The table ledger itself keeps what each batch recorded, so a rollback finds the
+        columns and rows of that time."""
+        revised = {}
+        for v in self.revision_ledger.rows():
+            change = {"table_schema": v.table_schema} | ({"location": v.location} if v.location else {})
+            revised.setdefault((v.schema_name, v.table_name, v.cutoff), {}).update(change)
+        rows = self.table_ledger.rows()
+        if not revised:
+            return rows
+        return [
+            Row(**(r.asDict() | revised.get((r.schema_name, r.table_name, r.cutoff), {})))
+            if r.status == "Success" else r
+            for r in rows
+        ]
+
+    def fail(self, layer: str, tables: Sequence[str], cutoff) -> None:
+        """Marks a recorded batch as failed for the tables; the layer's batch is then open again."""
+        N = to_datetime(cutoff)
+        self.table_ledger.replace([
+            tuple((r.asDict() | {"status": "Failed"}).values())
+            if (r.schema_name, r.cutoff) == (layer, N) and r.table_name in tables else r
+            for r in self.table_ledger.rows()
+        ])
+        self.batch_ledger.replace(
+            [r for r in self.batch_ledger.rows() if (r.schema_name, r.cutoff) != (layer, N)])
 
     def _successes(self, layer: str, table: str, rows=None, upto=None) -> list:
         rows = self.ledger_rows() if rows is None else rows
@@ -422,6 +454,18 @@ class Deployment:
                 checks.append(quality.relationship(batch, column, parent, dim_key, name))
         return quality.failing(*checks)
 
+    def failing_rows(self, name: str, cutoff) -> DataFrame:
+        """Rows written by a recorded batch that miss a dimension key or fail a check which the
+        user declared, each with the name of the check.  If there are any, the batch is marked failed."""
+        N = to_datetime(cutoff)
+        batch = self.table(name, at=N).filter(F.col("load_date") == ts(N))
+        keys = [column for column, _, _ in SPECS[name].relationships if column in batch.columns]
+        conditions = {"not_null": " AND ".join(f"`{k}` IS NOT NULL" for k in keys)} if keys else {}
+        rows = quality.failing_rows(batch, conditions | self.row_checks.get(name, {}), name)
+        if not rows.isEmpty():
+            self.fail(WAREHOUSE, [name], N)
+        return rows
+
     def refresh(self, cutoff, tables: Sequence[str] | None = None) -> list[TableRun]:
         """Refreshes dimensions, then facts, up to ``N``; failing tables get no ledger row.
 
@@ -542,22 +586,16 @@ class Deployment:
         absent = m.action != "drop" or all(c.lower() != m.column.lower() for c in check.columns)
         status = "Success" if (after == before and absent) else "Failed"
         if status == "Success":
-            self._repoint(m.layer, m.table, L, new_schema, updates)
+            self._revise(m, L, new_schema, updates)
         self.migration_ledger.append(
             [(m.table, m.layer, m.name, L, status, _dt.datetime.now())]
         )
         if status != "Success":
             raise RuntimeError(f"migration {m.name} failed its checks")
 
-    def _repoint(self, layer: str, table: str, last_cutoff, schema: StructType, locations: dict) -> None:
-        """Refreshes the ledger rows the migration changed: the schema snapshot at ``L`` and
-        the folders of rewritten batches."""
-        ledger = self.table_ledger.read()
-        mine = (F.col("schema_name") == layer) & (F.col("table_name") == table) & (F.col("status") == "Success")
-        snapshot = F.when(mine & (F.col("cutoff") == ts(last_cutoff)), F.lit(schema_json(schema))).otherwise(
-            F.col("table_schema")
-        )
-        location = F.col("location")
-        for cut, loc in locations.items():
-            location = F.when(mine & (F.col("cutoff") == ts(cut)), F.lit(loc)).otherwise(location)
-        self.table_ledger.replace(ledger.withColumn("table_schema", snapshot).withColumn("location", location))
+    def _revise(self, m: Migration, last_cutoff, schema: StructType, locations: dict) -> None:
+        """Records the columns and folders that a migration gives to earlier batches."""
+        self.revision_ledger.append([
+            (m.table, m.layer, cutoff, schema_json(schema), locations.get(cutoff), last_cutoff)
+            for cutoff in sorted({last_cutoff, *locations})
+        ])

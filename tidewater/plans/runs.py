@@ -17,6 +17,7 @@ from tidewater.functions.text import micros_text, snapshot_columns
 from tidewater.operators import quality
 from tidewater.operators.temporal import extract_edits, extract_versions
 from tidewater.plans.deployment import SPECS, STAGING, WAREHOUSE, Deployment
+from tidewater.plans.migrations import DECLARED, apply_declared
 from tidewater.plans.model import SCHEDULE
 from tidewater.session import new_workspace, ts
 from tidewater.sources.tables import MAX_LENGTH, NOT_NULL, SALES_SOURCES, SOURCES, SourceSet
@@ -374,8 +375,6 @@ def drop_batch_rows(spark, source_dir, batch="2015-01-01"):
 # -------------------------------------------------------------------- migrations
 def _migrating(spark, source_dir, label, staged_tables=(), warehouse_tables=(), cutoffs=WINDOW):
     """Runs two batches, then declares the model's migrations (as a team adds them later)."""
-    from tidewater.plans.migrations import DECLARED
-
     d = Deployment(spark, new_workspace(spark, label), SourceSet(spark, source_dir), read_staging=False,
                    staging_tables=list(staged_tables) or ["country_versions"],
                    warehouse_tables=with_dependencies(warehouse_tables))
@@ -389,8 +388,6 @@ def _migrating(spark, source_dir, label, staged_tables=(), warehouse_tables=(),
 
 def migrate_schemas(spark, source_dir):
     """Applies the declared migrations after two batches; returns the migration ledger."""
-    from tidewater.plans.migrations import apply_declared
-
     d = _migrating(spark, source_dir, "migrate", ["country_versions"], ["dim_city", "dim_customer"])
     apply_declared(d)
     apply_declared(d)
@@ -434,6 +431,39 @@ def order_fact_rebuild(spark, source_dir, target="2015-01-01"):
                                         "last_load_date")
 
 
+def customer_definition_rollback(spark, source_dir, target="2015-01-01"):
+    """The customer dimension rolled back across a change of its definition.
+
+    Two later batches run without the credit-hold flag; the rollback brings back the
+    dimension as the definition of the target batch made it."""
+    from tidewater.plans import rollback as rb
+
+    d = warehouse(spark, SourceSet(spark, source_dir), ["dim_customer"], WINDOW, label="definition")
+    d.spec_version = 2
+    d.migrations = [m for m in DECLARED if m.table == "dim_customer"]
+    for n in ("2016-01-01", "2019-01-01"):
+        d.refresh(n)
+    rb.rollback_warehouse(d, target)
+    return d.table("dim_customer")
+
+
+def staging_rollback_parity(spark, source_dir, target="2015-01-01"):
+    """Staged tables against their sources after a rollback across a dropped column; any
+    difference fails the rollback."""
+    from tidewater.plans import rollback as rb
+
+    d = Deployment(spark, new_workspace(spark, "parity"), SourceSet(spark, source_dir))
+    for n in WINDOW:
+        d.stage(n)
+    d.migrations = [m for m in DECLARED if m.layer == STAGING]
+    d.stage("2019-01-01")
+    rb.rollback_staging(d, target)
+    parity = rb.source_parity(d, target)
+    if not parity.filter("missing_rows + extra_rows > 0").isEmpty():
+        raise RuntimeError(f"staging differs from its sources after the rollback: {parity.collect()}")
+    return parity
+
+
 def key_audit(d: Deployment, name: str, table: DataFrame, cutoff, dims: dict) -> DataFrame:
     """Every check of one table for the rows a batch wrote: not-null on every key column,
     unique surrogate key, the unknown member, and each fact key's dimension."""
@@ -452,8 +482,8 @@ def key_audit(d: Deployment, name: str, table: DataFrame, cutoff, dims: dict) ->
 
 
 def sales_batch_checks(spark, source_dir):
-    """Every check of the sales star for the rows the 2015-01-01 batch wrote; failing rows
-    only.  Any row left means the batch fails."""
+    """Every check of the sales star for the rows the 2015-01-01 batch wrote; failing checks
+    only.  The batch is marked failed for the tables they name."""
     tables = ["dim_customer", "dim_city", "dim_stock_item", "dim_employee", "fact_sale"]
     d = Deployment(spark, new_workspace(spark, "checks"), SourceSet(spark, source_dir), read_staging=False,
                    warehouse_tables=with_dependencies(tables))
@@ -461,8 +491,29 @@ def sales_batch_checks(spark, source_dir):
         d.refresh(n)
     cutoff = WINDOW[1]
     dims = {t: d.table(t) for t in d.warehouse_tables if SPECS[t].kind != "fact"}
-    out = [key_audit(d, t, d.table(t), cutoff, dims) for t in tables]
-    return quality.failing(*out)
+    out = quality.failing(*[key_audit(d, t, d.table(t), cutoff, dims) for t in tables])
+    failures = out.collect()
+    if failures:
+        d.fail(WAREHOUSE, {r.table_name for r in failures}, cutoff)
+    return spark.createDataFrame(failures, out.schema)
+
+
+#: Checks a finance team would declare for the sales fact.
+SALES_CHECKS = {
+    "profit_within_net": "profit <= total_excluding_tax",
+    "tax_adds_up": "total_excluding_tax + tax_amount = total_including_tax",
+}
+
+
+def sales_check_failures(spark, source_dir):
+    """The rows of the 2015-01-01 sales batch that miss a dimension key or fail a declared check."""
+    d = Deployment(spark, new_workspace(spark, "failures"), SourceSet(spark, source_dir), read_staging=False,
+                   warehouse_tables=with_dependencies(["fact_sale"]), row_checks={"fact_sale": SALES_CHECKS})
+    for n in WINDOW:
+        d.refresh(n)
+    return d.failing_rows("fact_sale", WINDOW[1]).select(
+        "check", "table_name", "sale_key", "source_invoice_id", "source_invoice_line_id", "salesperson_key",
+        "total_excluding_tax", "tax_amount", "total_including_tax", "profit")
 
 
 # Reference SQL (DuckDB dialect) stating what some of these jobs return; the tests
