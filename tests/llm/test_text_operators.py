@@ -3,9 +3,11 @@
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
+from tidewater.llm import language
 from tidewater.llm.decontamination import drop_leaking, find_leaks
 from tidewater.llm.language import _tree_bits, identify_languages
 from tidewater.llm.licenses import find_licenses
@@ -153,3 +155,14 @@ def test_license_places_and_notices(spark):
     assert found[2] == (2, 0, None, None, "", "", 0.0)
     assert found[3] == found[4] == (0, 0, None, None, "", "", 0.0)
     assert found[5][4:] == ("", "cc-by-nc", 1.0)
+
+
+def test_code_lengths_do_not_depend_on_the_block_size(monkeypatch):
+    data = np.frombuffer(language._bytes_of("the cat sat on the mat and the dog sat on the log"), np.uint8)
+    grams, n = language._count_grams(data)
+    trees = language.context_trees(pd.DataFrame({"lang": "en", "gram": grams.astype(np.int64), "n": n}))
+    texts = ["the dog and the cat sat on a mat", "", None, "zebra é", "x"]
+    whole = trees.code_lengths(texts)
+    monkeypatch.setattr(language, "_BLOCK", 5)
+    assert np.allclose(trees.code_lengths(texts), whole)
+    assert whole[1, 0] == whole[2, 0] == 0 < whole[4, 0]

@@ -21,11 +21,9 @@ _LETTER = re.compile(r"[^\W\d_]")
 _BLOCK = 1 << 20
 
 
-def _bytes_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased texts as one byte array, each behind ORDER line ends, and where each begins."""
-    parts = [b"\n" * ORDER + (t or "").lower().encode("utf-8", "replace") for t in texts]
-    starts = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int64)
-    return np.frombuffer(b"".join(parts), np.uint8), starts
+def _bytes_of(text: str | None) -> bytes:
+    """The lower-cased text behind ORDER line ends, its first context."""
+    return b"\n" * ORDER + (text or "").lower().encode("utf-8", "replace")
 
 
 def _count_grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +49,7 @@ def gram_counts(labelled: DataFrame, max_grams: int) -> DataFrame:
 
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                data, _ = _bytes_of(texts.tolist())
+                data = np.frombuffer(b"".join(map(_bytes_of, texts)), np.uint8)
                 parts = found.setdefault(str(lang), [])
                 parts += [_count_grams(data[at : at + 8 * _BLOCK + ORDER]) for at in range(0, len(data), 8 * _BLOCK)]
                 if len(parts) >= 16:
@@ -77,14 +75,13 @@ class ContextTrees:
 
     def code_lengths(self, texts: list[str | None]) -> np.ndarray:
         """Total bits of each text (rows) under each language's tree (columns)."""
-        data, starts = _bytes_of(texts)
-        codes, w = self.symbols[data].astype(np.int64), self.width
-        total = np.zeros((len(texts), len(self.languages)))
-        for first in range(0, len(texts)):
-            for at in range(starts[first] + ORDER, starts[first + 1], _BLOCK):
-                end = min(at + _BLOCK, starts[first + 1])
-                state = (codes[at - 3 : end - 3] * w + codes[at - 2 : end - 2]) * w + codes[at - 1 : end - 1]
-                total[first] += self.bits[self.context[state] * w + codes[at:end]].sum(0, dtype=np.float64)
+        total, w = np.zeros((len(texts), len(self.languages))), self.width
+        for lengths, text in zip(total, texts, strict=True):
+            data = np.frombuffer(_bytes_of(text), np.uint8)
+            for at in range(0, len(data) - ORDER, _BLOCK):
+                codes = self.symbols[data[at : at + _BLOCK + ORDER]].astype(np.int64)
+                state = (codes[:-3] * w + codes[1:-2]) * w + codes[2:-1]
+                lengths += self.bits[self.context[state] * w + codes[ORDER:]].sum(0, dtype=np.float64)
         return total
 
 
@@ -124,13 +121,10 @@ def context_trees(grams: pd.DataFrame) -> ContextTrees:
     # Known contexts of each length; a state the corpus lacks falls back on its longest known suffix.
     known = [np.unique(state % width**k) for k in range(ORDER, -1, -1)]
     first = np.cumsum([0] + [len(k) for k in known])
-    context = np.empty(width**ORDER, np.int32)
-    every = np.arange(width**ORDER)
-    for i in range(ORDER, -1, -1):
-        suffix = every % width ** (ORDER - i)
-        at = np.minimum(np.searchsorted(known[i], suffix), len(known[i]) - 1)
-        hit = known[i][at] == suffix
-        context[hit] = (first[i] + at)[hit]
+    context = np.full(1, first[ORDER], np.int32)
+    for i in range(ORDER - 1, -1, -1):
+        context = np.tile(context, width)
+        context[known[i]] = first[i] + np.arange(len(known[i]))
     bits = np.empty((first[-1] * width, len(languages)), np.float32)
     for column, language in enumerate(languages):
         own = (grams["lang"] == language).to_numpy()
