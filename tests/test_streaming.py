@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -38,3 +39,21 @@ def test_latest_state_independent_of_arrival(spark, data_dir):
     expected = latest_per_key(original, "order_line_id", ["last_edited_when"])
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert got.groupBy("order_line_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_hourly_value_counts_copies_once(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    incoming, root = tempfile.mkdtemp(prefix="tw-in-"), tempfile.mkdtemp(prefix="tw-out-")
+    table = pq.read_table(f"{source}/order_lines.parquet")
+    # the first rows are made to arrive twice
+    pq.write_table(pa.concat_tables([table, table.slice(0, 100)]), f"{incoming}/order_lines-0.parquet")
+    got = {r["hour_start"]: (r["lines"], r["order_value"])
+           for r in jobs.hourly_order_value_stream(spark, incoming, root).collect()}
+    edits = spark.read.parquet(f"{source}/order_lines.parquet").dropDuplicates(["order_line_id", "last_edited_when"])
+    value = (F.col("quantity").cast("decimal(10,0)") * F.col("unit_price"))
+    hours = edits.groupBy(F.date_trunc("hour", "last_edited_when").cast("timestamp_ntz").alias("hour")).agg(
+        F.count("*").alias("lines"), F.sum(value).cast("decimal(28,2)").alias("value")).orderBy("hour").collect()
+    # only the last hours may still wait for the watermark
+    closed = hours[:-3]
+    assert {r["hour"] for r in closed} <= got.keys() <= {r["hour"] for r in hours}
+    assert all(got[r["hour"]] == (r["lines"], r["value"]) for r in hours if r["hour"] in got)

@@ -32,17 +32,6 @@ class UpsertResult:
             self.cached.unpersist()
 
 
-def _match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool, suffix: str) -> Column:
-    conds = [
-        (left[k].eqNullSafe(F.col(f"{k}{suffix}")) if null_safe else (left[k] == F.col(f"{k}{suffix}")))
-        for k in keys
-    ]
-    cond = conds[0]
-    for c in conds[1:]:
-        cond = cond & c
-    return cond
-
-
 def key_match(left: DataFrame, keys: Sequence[str], null_safe: bool, suffix: str) -> Column:
     """Join condition between ``left``'s keys and columns named key + suffix."""
     conds = [
@@ -87,7 +76,7 @@ def upsert(
             *[F.col(k).alias(f"{k}_t") for k in natural_keys], F.col(key), F.col("load_date").alias("_prev"),
             *[F.col(c).alias(f"_old_{c}") for c in carry],
         )
-        tagged = changes.join(existing, _match(changes, existing, natural_keys, null_safe, "_t"), "left").drop(
+        tagged = changes.join(existing, key_match(changes, natural_keys, null_safe, "_t"), "left").drop(
             *[f"{k}_t" for k in natural_keys]
         )
     else:
@@ -117,7 +106,7 @@ def upsert(
         table = written
     else:
         probe = tagged.select(*[F.col(k).alias(f"{k}_t") for k in natural_keys])
-        untouched = target.join(probe, _match(target, probe, natural_keys, null_safe, "_t"), "left_anti")
+        untouched = target.join(probe, key_match(target, natural_keys, null_safe, "_t"), "left_anti")
         table = untouched.select(*columns).unionByName(written)
     if unknown_member is not None:
         if target is None:
@@ -130,16 +119,3 @@ def upsert(
             written = member.unionByName(written)
     replaced = tagged.filter(F.col(key).isNotNull()).select(*[f"_old_{c}" for c in carry]) if carry else None
     return UpsertResult(table=table, written=written, cached=tagged, replaced=replaced)
-
-
-def ensure_unknown_member(table: DataFrame, key: str, member: DataFrame) -> DataFrame:
-    """Adds the key-0 row unless one is present."""
-    missing = member.join(table.select(key), key, "left_anti")
-    return table.unionByName(missing)
-
-
-def fill_defaults(df: DataFrame, defaults: dict) -> DataFrame:
-    """Replaces NULLs column by column with literal defaults."""
-    return df.select(
-        *[F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults else F.col(c) for c in df.columns]
-    )

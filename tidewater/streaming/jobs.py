@@ -134,12 +134,16 @@ def sale_fact_stream(spark: SparkSession, source_dir: str, root: str | None = No
         rows = build_sale(view, INITIAL_CUTOFF, cutoff, dims)
         attrs = [c for c in spec.columns if c not in (spec.key, *spec.natural_keys, "load_date", "last_load_date")]
 
+        results = []
+
         def make(current):
-            result = upsert(current, rows.select(*spec.natural_keys, *attrs), spec.key, spec.natural_keys,
-                            cutoff, order=list(spec.order))
-            return result.table.select(*spec.columns)
+            results.append(upsert(current, rows.select(*spec.natural_keys, *attrs), spec.key, spec.natural_keys,
+                                  cutoff, order=list(spec.order)))
+            return results[-1].table.select(*spec.columns)
 
         facts.apply(batch_id, make)
+        for result in results:
+            result.release()
 
     for _ in range(2):
         q = (line_stream(spark, source_dir, "invoice_lines").writeStream.foreachBatch(per_batch)
@@ -152,7 +156,11 @@ def sale_fact_stream(spark: SparkSession, source_dir: str, root: str | None = No
 
 def hourly_order_value_stream(spark: SparkSession, source_dir: str, root: str | None = None,
                               lateness: str = "1 hour") -> DataFrame:
-    """Order line value per hour of edit time; rows later than the watermark are dropped."""
+    """Order line value per hour of edit time; rows later than the watermark are dropped.
+
+    Copies of an edit (equal line and edit time) count once.  An hour appears when the watermark
+    has passed its end, so the last hours wait until later edits arrive.
+    """
     root = root or new_workspace(spark, "stream-hourly")
     out = f"{root}/hourly_order_value"
     epoch = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -163,6 +171,7 @@ def hourly_order_value_stream(spark: SparkSession, source_dir: str, root: str |
     value = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")
     hourly = (
         lines.withWatermark("event_time", lateness)
+        .dropDuplicatesWithinWatermark(["order_line_id", "event_time"])
         .groupBy(F.window("event_time", "1 hour"))
         .agg(F.count(F.lit(1)).alias("lines"), F.sum(value).cast("decimal(28,2)").alias("order_value"))
         .select(F.expr(f"timestampadd(MICROSECOND, unix_micros(window.start), {epoch})").alias("hour_start"),
