@@ -9,7 +9,7 @@ import xxhash
 
 from tidewater.llm import language
 from tidewater.llm.decontamination import drop_leaking, find_leaks
-from tidewater.llm.language import _tree_bits, identify_languages
+from tidewater.llm.language import identify_languages
 from tidewater.llm.licenses import find_licenses
 from tidewater.llm.packing import pack_documents, sum_of_squares
 from tidewater.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_links, near_duplicate_groups
@@ -120,10 +120,30 @@ def test_sum_of_squares_places_like_its_definition():
         assert total(bins) == min(choices)
 
 
-def test_code_lengths_are_a_distribution():
-    counts = np.array([[[3, 0, 0, 1, 0]], [[5, 2, 0, 1, 0]]], float)
-    bits = _tree_bits(counts, unseen=252)[0]
-    assert np.exp2(-bits[:4]).sum() + 252 * np.exp2(-bits[4]) == pytest.approx(1)
+def test_code_lengths_are_a_distribution_and_follow_the_definition():
+    text = b"\n\n\nthe cat sat on the mat and the dog sat on the log"
+    grams, n = language._count_grams(np.frombuffer(text, np.uint8))
+    tree = language.context_tree(grams, n)
+    for context in (b"the", b"at ", b"xat", b"xxt", b"xxx", b"\n\n\n"):
+        bits = tree.bits(np.array([int.from_bytes(context + bytes([b])) for b in range(256)], np.uint32))
+        assert np.exp2(-bits).sum() == pytest.approx(1)
+        want, left = np.zeros(256), np.ones(256, bool)
+        for k in (3, 2, 1, 0):
+            seen = np.bincount([text[i] for i in range(3, len(text)) if text[i - k : i] == context[3 - k :]], minlength=256) * left
+            kinds = np.count_nonzero(seen)
+            if kinds:
+                want[seen > 0] -= np.log2(seen[seen > 0] / (seen.sum() + kinds))
+                left &= seen == 0
+                want[left] -= np.log2(kinds / (seen.sum() + kinds))
+        want[left] += np.log2(left.sum())
+        assert np.allclose(bits, want, atol=1e-4)
+
+
+def test_rare_language_is_known_beside_a_dominant_one(spark):
+    letters = np.random.default_rng(1).choice(list("abcdefghijklmnopqrstuvwxyz012345"), 3_000_000)
+    known = spark.createDataFrame([("".join(letters), "xx"), ("ένα δύο τρία τέσσερα", "el")], "text string, lang string")
+    docs = spark.createDataFrame([(1, "δύο τρία"), (2, "abc def")], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in identify_languages(docs, known).collect()} == {1: "el", 2: "xx"}
 
 
 def test_languages_of_odd_texts(spark):

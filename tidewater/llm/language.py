@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ ORDER = 3
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 _BLOCK = 1 << 20
+#: Masks for the last 0 to ORDER + 1 bytes of a gram.
+_LOW = [np.uint32((1 << 8 * k) - 1) for k in range(ORDER + 2)]
 
 
 def _bytes_of(text: str | None) -> bytes:
@@ -33,11 +36,10 @@ def _count_grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(grams, return_counts=True)
 
 
-def gram_counts(labelled: DataFrame, max_grams: int) -> DataFrame:
+def gram_counts(labelled: DataFrame) -> DataFrame:
     """How often each byte gram occurs in each language, over all rows of (text, lang).
 
-    Tasks count before anything is shuffled.  Of more than ``max_grams`` different rows the
-    most frequent make up the model.
+    Tasks count before anything is shuffled.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -59,92 +61,139 @@ def gram_counts(labelled: DataFrame, max_grams: int) -> DataFrame:
             yield pd.DataFrame({"lang": lang, "gram": grams.astype(np.int64), "n": counts})
 
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    totals = rows.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    return totals.orderBy(F.desc("n"), "lang", "gram").limit(max_grams)
+    return rows.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in the sorted ``keys``, and whether they are there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+@dataclass
+class ContextTree:
+    """Frozen code lengths of one language; its size is that of the different grams counted.
+
+    Lists are by length of context.  A byte's code length is what its context charges for the
+    length at which the byte is found, less the logarithm of its count there.
+    """
+
+    grams: list[np.ndarray]  # sorted; the context and the byte
+    logs: list[np.ndarray]  # log2 of each gram's count
+    contexts: list[np.ndarray]  # sorted
+    charges: list[np.ndarray]  # (context, length at which the byte is found; the last if nowhere)
+
+    def bits(self, grams: np.ndarray) -> np.ndarray:
+        """Code length of the last byte of each gram after the bytes before it."""
+        found, log = np.full(len(grams), ORDER + 1), np.zeros(len(grams))
+        left = np.arange(len(grams))
+        for k in range(ORDER, -1, -1):
+            at, hit = _find(self.grams[k], grams[left] & _LOW[k + 1])
+            found[left[hit]], log[left[hit]] = k, self.logs[k][at[hit]]
+            left = left[~hit]
+        charge, left = np.zeros(len(grams)), np.arange(len(grams))
+        for k in range(ORDER, -1, -1):
+            at, hit = _find(self.contexts[k], (grams[left] >> np.uint32(8)) & _LOW[k])
+            charge[left[hit]] = self.charges[k][at[hit], found[left[hit]]]
+            left = left[~hit]
+        return charge - log
+
+
+def context_tree(grams: np.ndarray, n: np.ndarray) -> ContextTree:
+    """The frozen tree of one language from its different grams and their counts.
+
+    In each length of context a byte has its count's share of the total plus the number of
+    different bytes; the rest is the escape to the next shorter context, where bytes already
+    ruled out do not count.  What no length has seen is coded evenly over the byte values left.
+    """
+    keys, counts, contexts, totals, kinds, repeated = [], [], [], [], [], []
+    for k in range(ORDER + 1):
+        key, where = np.unique(grams.astype(np.uint32) & _LOW[k + 1], return_inverse=True)
+        keys.append(key)
+        counts.append(np.bincount(where, n))
+        context, where = np.unique(key >> np.uint32(8), return_inverse=True)
+        contexts.append(context)
+        totals.append(np.bincount(where, counts[k]))
+        kinds.append(np.bincount(where))
+        # What the next shorter context has counted of the bytes that this one knows.
+        repeated.append(np.bincount(where, counts[k - 1][_find(keys[k - 1], key & _LOW[k])[0]]) if k else None)
+    charges = []
+    for start in range(ORDER + 1):
+        charge = np.zeros((len(contexts[start]), ORDER + 2), np.float32)
+        escapes, known, ruled_out = np.zeros(len(charge)), 0, 0
+        for k in range(start, -1, -1):
+            at = _find(contexts[k], contexts[start] & _LOW[k])[0]
+            new = kinds[k][at] - known
+            whole = np.log2(np.maximum(totals[k][at] - ruled_out + new, 1))
+            charge[:, k] = escapes + whole
+            escapes += np.where(new > 0, whole - np.log2(np.maximum(new, 1)), 0)
+            known, ruled_out = kinds[k][at], repeated[k][at] if k else 0
+        charge[:, ORDER + 1] = escapes + np.log2(np.maximum(256 - known, 1))
+        charges.append(charge)
+    return ContextTree(keys, [np.log2(c).astype(np.float32) for c in counts], contexts, charges)
 
 
 @dataclass
 class ContextTrees:
-    """Frozen code lengths in bits of every byte after every known context, by language."""
+    """One tree for each language."""
 
     languages: list[str]
-    symbols: np.ndarray  # code of each byte; bytes never seen share the last code
-    width: int
-    context: np.ndarray  # row of ``bits`` for the codes of the last ORDER bytes
-    bits: np.ndarray  # (context row * width + code, language)
+    trees: list[ContextTree]
 
     def code_lengths(self, texts: list[str | None]) -> np.ndarray:
         """Total bits of each text (rows) under each language's tree (columns)."""
-        total, w = np.zeros((len(texts), len(self.languages))), self.width
-        for lengths, text in zip(total, texts, strict=True):
+        total = np.zeros((len(texts), len(self.languages)))
+        parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+        def add() -> None:
+            grams, n, rows = (np.concatenate(x) for x in zip(*parts, strict=True))
+            kinds, where = np.unique(grams, return_inverse=True)
+            for column, tree in enumerate(self.trees):
+                total[:, column] += np.bincount(rows, n * tree.bits(kinds)[where], len(texts))
+            parts.clear()
+
+        size = 0
+        for row, text in enumerate(texts):
             data = np.frombuffer(_bytes_of(text), np.uint8)
             for at in range(0, len(data) - ORDER, _BLOCK):
-                codes = self.symbols[data[at : at + _BLOCK + ORDER]].astype(np.int64)
-                state = (codes[:-3] * w + codes[1:-2]) * w + codes[2:-1]
-                lengths += self.bits[self.context[state] * w + codes[ORDER:]].sum(0, dtype=np.float64)
+                grams, n = _count_grams(data[at : at + _BLOCK + ORDER])
+                parts.append((grams, n, np.full(len(grams), row)))
+                size += len(grams)
+                if size >= _BLOCK:
+                    add()
+                    size = 0
+        if parts:
+            add()
         return total
 
 
-def _tree_bits(counts: np.ndarray, unseen: int) -> np.ndarray:
-    """Code length of every symbol in every context, given each context's counts by order.
+def context_trees(grams: pd.DataFrame) -> ContextTrees:
+    """Builds the frozen trees from rows of (lang, gram, n)."""
+    groups = {str(lang): context_tree(own["gram"].to_numpy(), own["n"].to_numpy()) for lang, own in grams.groupby("lang")}
+    return ContextTrees(sorted(groups), [groups[lang] for lang in sorted(groups)])
+
 
-    ``counts`` is (order from longest to shortest, context, symbol).  In each order a symbol
-    has its count's share of the total plus the number of different symbols; the rest is the
-    escape to the next shorter context, where symbols already ruled out do not count.  What no
-    order has seen is coded evenly over the ``unseen`` byte values left.
+def stored_trees(counts: DataFrame) -> DataFrame:
+    """One row (lang, tree) for each language in rows of (lang, gram, n), built in a task of its own.
+
+    Counts travel as arrays, one for each language and task that summed them.
     """
-    bits = np.zeros(counts.shape[1:])
-    left = np.ones(counts.shape[1:], bool)
-    for n in counts:
-        n = np.where(left, n, 0)
-        seen = n > 0
-        kinds, total = seen.sum(1, keepdims=True), n.sum(1, keepdims=True)
-        known = kinds > 0
-        whole = np.where(known, total + kinds, 1)
-        bits += np.where(seen, -np.log2(np.where(seen, n / whole, 1)), 0)
-        left &= ~seen
-        bits += np.where(left & known, -np.log2(np.where(known, kinds / whole, 1)), 0)
-    return bits + left * np.log2(np.maximum(left.sum(1, keepdims=True) - 1 + unseen, 1))
 
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame({"lang": [], "gram": [], "n": []}), *batches])
+        for lang, own in rows.groupby("lang"):
+            yield pd.DataFrame({"lang": [lang], "grams": [own["gram"].to_numpy(np.uint32).tobytes()], "n": [own["n"].to_numpy(np.int64).tobytes()]})
 
-def context_trees(grams: pd.DataFrame) -> ContextTrees:
-    """Builds the frozen trees from rows of (lang, gram, n)."""
-    languages = sorted(grams["lang"].unique())
-    values = grams["gram"].to_numpy(np.int64)
-    parts = np.stack([(values >> (8 * (ORDER - i))) & 255 for i in range(ORDER + 1)], 1)
-    used = np.unique(parts)
-    width = len(used) + 1
-    symbols = np.full(256, width - 1, np.int32)
-    symbols[used] = np.arange(len(used))
-    codes = symbols[parts].astype(np.int64)
-    state = (codes[:, 0] * width + codes[:, 1]) * width + codes[:, 2]
-    # Known contexts of each length; a state the corpus lacks falls back on its longest known suffix.
-    known = [np.unique(state % width**k) for k in range(ORDER, -1, -1)]
-    first = np.cumsum([0] + [len(k) for k in known])
-    context = np.full(1, first[ORDER], np.int32)
-    for i in range(ORDER - 1, -1, -1):
-        context = np.tile(context, width)
-        context[known[i]] = first[i] + np.arange(len(known[i]))
-    bits = np.empty((first[-1] * width, len(languages)), np.float32)
-    for column, language in enumerate(languages):
-        own = (grams["lang"] == language).to_numpy()
-        n = grams["n"].to_numpy(np.float64)[own]
-        tables = []
-        for i in range(ORDER + 1):
-            rows = np.searchsorted(known[i], state[own] % width ** (ORDER - i))
-            tables.append(np.bincount(rows * width + codes[own, ORDER], n, len(known[i]) * width).reshape(-1, width))
-        for i in range(ORDER + 1):
-            for at in range(0, len(known[i]), 4096):
-                block = known[i][at : at + 4096]
-                counts = []
-                for j in range(i, ORDER + 1):
-                    counts.append(tables[j][np.searchsorted(known[j], block % width ** (ORDER - j))])
-                start = (first[i] + at) * width
-                bits[start : start + len(block) * width, column] = _tree_bits(np.stack(counts), 257 - width).ravel()
-    return ContextTrees(languages, symbols, width, context, bits)
-
-
-def identify_languages(documents: DataFrame, labelled: DataFrame, max_grams: int = 400_000) -> DataFrame:
+    def build(packed: pd.DataFrame) -> pd.DataFrame:
+        grams, n = np.frombuffer(b"".join(packed["grams"]), np.uint32), np.frombuffer(b"".join(packed["n"]), np.int64)
+        trees = context_trees(pd.DataFrame({"lang": packed["lang"].iloc[0], "gram": grams, "n": n}))
+        return pd.DataFrame({"lang": trees.languages, "tree": [pickle.dumps(tree) for tree in trees.trees]})
+
+    packed = counts.mapInPandas(pack, "lang string, grams binary, n binary")
+    return packed.groupBy("lang").applyInPandas(build, "lang string, tree binary")
+
+
+def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """``documents`` with ``lang_pred`` and ``score`` added (columns of these names are replaced).
 
     ``labelled`` rows (text, lang) train one tree per language; rows with a null in either are
@@ -153,8 +202,9 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, max_grams: int
     languages being equally likely before.  Texts that are null or have no letter, and all
     texts when nothing is labelled, get ``und`` with score 0.
     """
-    grams = saved(gram_counts(labelled, max_grams), "grams").toPandas()
-    trees = documents.sparkSession.sparkContext.broadcast(context_trees(grams) if len(grams) else None)
+    rows = saved(stored_trees(gram_counts(labelled)), "trees").orderBy("lang").collect()
+    learnt = ContextTrees([r["lang"] for r in rows], [pickle.loads(r["tree"]) for r in rows]) if rows else None
+    trees = documents.sparkSession.sparkContext.broadcast(learnt)
 
     @F.pandas_udf("lang_pred string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
