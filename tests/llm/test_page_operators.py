@@ -44,6 +44,16 @@ def test_article_without_its_surroundings(spark):
     assert [(r["text"], r["n_chars"]) for r in rows] == [(want, len(want)), ("", 0), ("", 0)]
 
 
+def test_lists_tables_and_sections_go_with_their_article():
+    long = "A sentence of the article, with some words, goes on. " * 4
+    parts = ["Title", *[long.strip()] * 3, "a short item", "another one", "cell", "12", "Section", "Brief, but part of it.", "quoted"]
+    inner = f"""<h1>Title</h1>{f"<p>{long}</p>" * 3}<ul><li>a short item<li>another one</ul><table><tr><td>cell<td>12</table>
+      <section><h2>Section</h2><section><p>Brief, but part of it.</p></section></section><blockquote><p>quoted</p></blockquote>
+      <ul><li><a href=/1>Another page</a><li><a href=/2>And one more</a></ul>"""
+    for name in ("article", "div"):
+        assert main_text(f"<body><div><a href=/>Home</a></div><{name}>{inner}</{name}></body>").split("\n") == parts
+
+
 def test_longest_rule_decides_and_models_judge_the_rest(spark):
     urls = [f"http://{h}.com/good/{i}" for i in range(60) for h in ("fine", "nice")] + [f"http://bad.net/es/spam{i}" for i in range(120)]
     urls += ["HTTP://WWW.Example.COM/en/1?q", "https://x.example.com/en/1", "http://bad.org/es/spam7", "http://fine.org/good/7", "none", None]

@@ -17,6 +17,8 @@ BLOCKS = frozenset(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th "
     "blockquote pre figure figcaption address hr nav header footer aside form fieldset details summary dialog menu".split()
 )
+#: Elements that hold an article with all its parts.
+CONTAINERS = frozenset("html body main article div".split())
 #: Elements without an end tag.
 VOID = frozenset("br hr img input meta link source wbr col area base embed track param".split())
 #: Elements that never hold the article.
@@ -83,38 +85,44 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, bool, int]]:
     return blocks
 
 
+def _holder(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The innermost general container on a path; lists, tables and sections are parts of it."""
+    return path[: max((i + 1 for i, name in enumerate(path) if name in CONTAINERS), default=0)]
+
+
 def main_text(page: str | None, threshold: float = 0.2) -> str:
     """The article of a page, one line per block; empty if there is none.
 
-    For every tag path the text and the punctuation of its blocks are summed and divided by
-    the number of blocks, less what is linked.  A path's two ratios are smoothed with those of
-    the paths beside it (same parent), so that headings and list items go with their article,
-    and multiplied.  Paths below ``threshold`` times the best path's product are left out, as
-    is whatever lies in elements that are not part of an article.
+    An ``article`` element is taken whole.  On pages without one, the text and the punctuation
+    of the blocks of every tag path are divided by the number of blocks, less what is linked;
+    the geometric mean of the two is the path's score, which grows with the length of its
+    blocks.  Containers that hold a path of at least ``threshold`` times the best score are
+    taken whole, so that headings, lists, tables and nested sections go with their article.
+    Left out are lists of links and whatever lies in elements that are not part of an article.
     """
-    blocks = text_blocks(page or "")
+    blocks = [(path, text, linked) for path, text, outside, linked in text_blocks(page or "") if not outside]
     totals: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0.0, 0])
-    for path, text, outside, linked in blocks:
-        if not outside:
-            total = totals[path]
-            total[0] += max(0, len(text) - linked)
-            total[1] += len(_MARKS.findall(text)) * (linked < len(text) / 2)
-            total[2] += 1
-    beside: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0.0, 0])
-    for path, total in totals.items():
-        beside[path[:-1]] = [a + b for a, b in zip(beside[path[:-1]], total, strict=True)]
-
-    def fused(path: tuple[str, ...]) -> float:
-        own, around = totals[path], beside[path[:-1]]
-        length, marks = ((max(own[i] / own[2], around[i] / around[2])) for i in (0, 1))
-        return length * (1 + marks)
-
-    scores = {path: fused(path) for path in totals}
-    least = threshold * max(scores.values(), default=0)
-    article = any("article" in path for path in totals)
-    return "\n".join(
-        text for path, text, outside, _ in blocks
-        if not outside and scores[path] >= least and ("article" in path or not article))
+    beside: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0])
+    for path, text, linked in blocks:
+        total, around = totals[path], beside[path[:-1]]
+        total[0] += max(0, len(text) - linked)
+        total[1] += len(_MARKS.findall(text)) * (linked < len(text) / 2)
+        total[2] += 1
+        around[0] += len(text)
+        around[1] += linked
+    if any("article" in path for path in totals):
+        taken = {path for path in totals if "article" in path}
+    else:
+        scores = {path: (length * (n + marks)) ** 0.5 / n for path, (length, marks, n) in totals.items()}
+        least = threshold * max(scores.values(), default=0)
+        holders = {_holder(path) for path, score in scores.items() if score >= least}
+        taken = {path for path in totals if any(path[: len(holder)] == holder for holder in holders)}
+
+    def link_list(path: tuple[str, ...], text: str, linked: int) -> bool:
+        length, around = beside[path[:-1]]
+        return linked * 2 > len(text) and around * 2 > length
+
+    return "\n".join(text for path, text, linked in blocks if path in taken and not link_list(path, text, linked))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
