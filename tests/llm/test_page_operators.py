@@ -54,6 +54,20 @@ def test_lists_tables_and_sections_go_with_their_article():
         assert main_text(f"<body><div><a href=/>Home</a></div><{name}>{inner}</{name}></body>").split("\n") == parts
 
 
+def test_only_names_of_the_element_itself_put_it_outside():
+    text = "<div class='entry-header'><h1>Title</h1></div><p>Text of the article, with a few words.</p>"
+    want = "Title\nText of the article, with a few words."
+    for name in ("content has-sidebar", "no-sidebar", "with_comments"):
+        assert main_text(f"<div class='{name}'>{text}</div><div class='box sidebar'><p>Beside it, some other text.</p></div>") == want
+    for wrapper in ("<div class=sidebar>", "<form id=page>", "<div id='search'><div>"):
+        for name in ("article", "main"):
+            assert main_text(f"<body>{wrapper}<{name}>{text}</{name}>") == want
+    for name in ("site-header", "cookie-notice", "comments-area", "sidebar"):
+        assert main_text(f"<article>{text}</article><div class={name}><article><p>Some other text.</p></article></div>") == want
+    assert main_text(f"<article>{text}<article class=comment><p>Well said.</p></article></article>") == want
+    assert main_text(f"<div>{text}</div><aside><article><p>Read this too.</p></article></aside>") == want
+
+
 def test_longest_rule_decides_and_models_judge_the_rest(spark):
     urls = [f"http://{h}.com/good/{i}" for i in range(60) for h in ("fine", "nice")] + [f"http://bad.net/es/spam{i}" for i in range(120)]
     urls += ["HTTP://WWW.Example.COM/en/1?q", "https://x.example.com/en/1", "http://bad.org/es/spam7", "http://fine.org/good/7", "none", None]

@@ -23,11 +23,15 @@ CONTAINERS = frozenset("html body main article div".split())
 VOID = frozenset("br hr img input meta link source wbr col area base embed track param".split())
 #: Elements that never hold the article.
 OUTSIDE = frozenset("head nav footer aside form menu dialog button select textarea fieldset".split())
-#: Words in a class, id or role that mark what surrounds an article.
-OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|nav|navbar|navigation|"
-    r"menu|breadcrumbs?|sidebar|footer|header|masthead|comments?|replies|disqus|related|share|sharing|social|newsletter|subscribe|login|search)"
-    r"(?:$|[\s_-])", re.I)
+#: Classes, ids and roles that name what surrounds an article.
+OUTSIDE_NAMES = frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice popup modal nav navbar navigation "
+    "menu breadcrumb breadcrumbs sidebar footer header masthead comment comments reply replies disqus related share sharing social "
+    "newsletter subscribe login search".split()
+)
+#: Words that may stand before or after such a name without changing what it names.
+_BEFORE = frozenset("site top bottom global".split())
+_AFTER = frozenset("area list box bar buttons links widget".split())
 _SKIPPED = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|title)\b.*?(?:</\1\s*>|$)|<[!?][^>]*>", re.S | re.I)
 _TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)")
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -36,8 +40,26 @@ _MARKS = re.compile(r"[.,;:!?…。，、！？]")
 _IMPLIED_END = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
 
+def _names_outside(attributes: str) -> bool:
+    """Whether a class, id or role as a whole names the element as no part of an article.
+
+    ``sidebar``, ``site-header`` and ``cookie-notice`` do; ``has-sidebar`` and ``entry-header`` do not.
+    """
+    for name in " ".join(m.strip("\"'") for m in _NAMED.findall(attributes)).lower().split():
+        words = re.split("[_-]+", name.strip("_-"))
+        words = words[words[0] in _BEFORE :]
+        words = words[: len(words) - (len(words) > 1 and words[-1] in _AFTER)]
+        if words and OUTSIDE_NAMES.issuperset(words):
+            return True
+    return False
+
+
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, bool, int]]:
-    """Blocks in page order: tag path, text, whether it lies outside any article, linked characters."""
+    """Blocks in page order: tag path, text, whether it lies outside any article, linked characters.
+
+    Elements around an ``article`` or ``main`` element do not put it outside, unless another one
+    or more text stands free of such elements.
+    """
     blocks, parts, linked = [], [], 0
     path: list[str] = []
     outside: list[bool] = []
@@ -48,7 +70,8 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, bool, int]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((tuple(path), text, any(outside), linked))
+            inner = max((i for i, name in enumerate(path, 1) if name in ("article", "main")), default=0)
+            blocks.append((tuple(path), text, any(outside[inner:]), any(outside[:inner]), linked))
         parts.clear()
         linked = 0
 
@@ -76,13 +99,14 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, bool, int]]:
         if path and name in _IMPLIED_END.get(path[-1], ()):
             leave(len(path) - 1)
         if name not in VOID:
-            names = " ".join(m.strip("\"'") for m in _NAMED.findall(tag[3]))
             page_header = name == "header" and "article" not in path and "main" not in path
             path.append(name)
-            outside.append(name in OUTSIDE or page_header or name not in ("html", "body") and OUTSIDE_NAMES.search(names) is not None)
+            outside.append(name in OUTSIDE or page_header or name not in ("html", "body") and _names_outside(tag[3]))
     parts.append(page[at:])
     close()
-    return blocks
+    free = any(not (within or around) and ("article" in path or "main" in path) for path, _, within, around, _ in blocks)
+    free |= sum((len(text) - linked) * (-1 if around else 1) for _, text, within, around, linked in blocks if not within) > 0
+    return [(path, text, within or around and free, linked) for path, text, within, around, linked in blocks]
 
 
 def _holder(path: tuple[str, ...]) -> tuple[str, ...]:
