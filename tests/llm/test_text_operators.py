@@ -177,6 +177,18 @@ def test_license_places_and_notices(spark):
     assert found[5][4:] == ("", "cc-by-nc", 1.0)
 
 
+def test_license_notices_wrapped_over_lines(spark):
+    texts = [
+        " * Permission is hereby granted, free of charge, to any person obtaining a\n * copy of this software and associated documentation files",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:",
+        "All\nrights\nreserved",
+        "All " + "of the words that stand\n" * 9 + "between rights\n" + "and what is reserved\n" * 9,
+    ]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0]])), "doc_id long, text string")
+    found = {r["doc_id"]: (r["base_labels"], r["labels"], r["score"]) for r in find_licenses(docs).collect()}
+    assert found == {0: ("", "mit", 1.0), 1: ("", "bsd", 1.0), 2: ("", "reserved", 1.0), 3: ("", "", 0.0), 4: ("", "mit", 1.0)}
+
+
 def test_code_lengths_do_not_depend_on_the_block_size(monkeypatch):
     data = np.frombuffer(language._bytes_of("the cat sat on the mat and the dog sat on the log"), np.uint8)
     grams, n = language._count_grams(data)

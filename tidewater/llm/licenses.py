@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.decontamination import BROADCAST_ROWS
 from tidewater.llm.tables import read_table, saved
 
 #: A word is a run of digits, letters a-z and characters outside ASCII.
@@ -74,13 +75,42 @@ def matching_blocks(blocks: DataFrame, templates: DataFrame, containment: float
     return checked.where("shared >= least").select(*keys, "template", (F.col("shared") / F.size("pattern")).alias("containment"))
 
 
+def notice_shares(documents: DataFrame, templates: DataFrame, containment: float) -> DataFrame:
+    """The templates found in rows of (doc_id, text), with the largest share of their words in one place.
+
+    A place is a line, or a run of words over any line breaks that is at most a quarter and one
+    word longer than the template.  No place has more of a template than its whole text, so only
+    texts that the join pairs with a template are searched.
+    """
+    key = ["doc_id", "text_hash"]
+    hashed = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    whole = hashed.select(*key, F.array_distinct(_words(F.col("text"))).alias("words"))
+    pairs = saved(matching_blocks(whole, templates.select("template", "words"), containment).select(*key, "template").distinct(), "notices")
+    few = F.broadcast(pairs) if pairs.count() <= BROADCAST_ROWS else pairs
+    same = F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("d.text_hash") == F.col("p.text_hash"))
+    found = hashed.alias("d").join(few.alias("p"), same).select("d.*", "p.template")
+    found = found.join(F.broadcast(templates.withColumnRenamed("words", "pattern")), "template")
+
+    lines = F.transform(F.split("text", "\n"), lambda line: F.size(F.array_intersect(_words(line), "pattern")))
+
+    def in_run(words: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array_contains("pattern", F.get(words, i)))
+        return F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(F.slice(words, i + 1, F.col("longest")), F.col("pattern")))))
+
+    # An array of one, so that a text is split once and not for each of its words.
+    runs = F.transform(F.array(_words(F.col("text"))), in_run)
+    shared = found.select(*key, "template", F.size("pattern").alias("size"), F.greatest(F.array_max(lines), F.get(runs, F.lit(0))).alias("shared"))
+    return shared.where(F.col("shared") >= F.ceil(F.col("size") * F.lit(containment))).select(
+        *key, "template", (F.col("shared") / F.col("size")).alias("containment"))
+
+
 def find_licenses(documents: DataFrame, containment: float = 0.8) -> DataFrame:
     """License labels of every row of (doc_id, text).
 
     ``n_base`` counts the places where a phrase of ``PHRASES`` stands, ``first_word`` and
     ``last_word`` are the first and last of them in words from 0 (null without any) and
-    ``base_labels`` their labels.  ``labels`` adds those of the templates of which some line has
-    a share of ``containment`` of the words; ``score`` is the largest such share, 1 where a
+    ``base_labels`` their labels.  ``labels`` adds those of the templates of which some line, or
+    a run of words over line breaks, has a share of ``containment`` of the words; ``score`` is the largest such share, 1 where a
     phrase stands.  Labels are distinct, sorted and joined by commas.  Null and empty texts
     have no words and no labels; repeated rows stay.
     """
@@ -96,12 +126,12 @@ def find_licenses(documents: DataFrame, containment: float = 0.8) -> DataFrame:
     found = F.when(F.array_contains("words", "license"), F.concat(*places))
     based = saved(worded.select(*key, F.size("words").cast("long").alias("n_words"), found.alias("found")), "phrases")
 
-    notices = [F.struct(F.lit(n).alias("template"), F.array_distinct(F.split(F.lit(words), " ")).alias("words")) for n, (_, words) in enumerate(TEMPLATES)]
+    notices = [
+        F.struct(F.lit(n).alias("template"), F.array_distinct(F.split(F.lit(words), " ")).alias("words"), F.lit(len(words.split()) * 5 // 4 + 1).alias("longest"))
+        for n, (_, words) in enumerate(TEMPLATES)]
     templates = documents.sparkSession.range(1).select(F.inline(F.array(*notices)))
-    lines = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(F.split("text", "\n")).alias("line"))
-    blocks = lines.select(*key, F.array_distinct(_words(F.col("line"))).alias("words"))
     label = F.element_at(F.array(*(F.lit(name) for name, _ in TEMPLATES)), F.col("template") + 1)
-    matched = matching_blocks(blocks, templates, containment).groupBy(*key).agg(
+    matched = notice_shares(documents, templates, containment).groupBy(*key).agg(
         F.collect_set(label).alias("more"), F.max("containment").alias("containment")).alias("m")
 
     same = F.col("b.doc_id").eqNullSafe(F.col("m.doc_id")) & (F.col("b.text_hash") == F.col("m.text_hash"))
