@@ -31,6 +31,17 @@ def _printable() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """Sorted numbers without repeats; for long arrays faster than numpy's own function."""
+    numbers = np.sort(numbers)
+    return numbers[np.concatenate([[True], numbers[1:] != numbers[:-1]])[: len(numbers)]]
+
+
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of several runs of neighbouring elements, one run after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class Vocabularies:
     """A byte-level tokenizer A and a piece tokenizer B, with the bytes of their entries.
 
@@ -80,55 +91,70 @@ class Aligner:
         self.links = np.zeros(0, np.int64)
 
     def _learn(self, segments: list[str]) -> None:
+        """Encodes many segments at a time; if bytes are lost, halves show in which segment."""
         v = self.v
-        ids_a = [e.ids for e in v.a.encode_batch([" " + s for s in segments], add_special_tokens=False)]
-        ids_b = v.b.encode(segments, num_threads=1)
-        for i, segment in enumerate(segments):
-            text = b" " + segment.encode()
-            if b"".join(map(v.bytes_a.__getitem__, ids_a[i])) != text or b"".join(map(v.bytes_b.__getitem__, ids_b[i])) != text:
-                ids_a[i] = ids_b[i] = []
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
-        n_a, n_b = (np.array([len(i) for i in ids]) for ids in (ids_a, ids_b))
+        loose = [s for s in segments if s[-1].isspace()]
+        segments = [s for s in segments if not s[-1].isspace()]
+        lines = [" ".join(segments[i : i + 500]) for i in range(0, len(segments), 500)] + loose
+        segments += loose
+        ids_a = [e.ids for e in v.a.encode_batch_fast([" " + line for line in lines], add_special_tokens=False)]
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, v.b.encode(lines, num_threads=1)))
+        text = "".join([" " + line for line in lines]).encode()
+        if any(b"".join(map(table.__getitem__, ids.tolist())) != text for ids, table in ((a, v.bytes_a), (b, v.bytes_b))):
+            if len(segments) > 1:
+                half = len(segments) // 2
+                self._learn(segments[:half])
+                return self._learn(segments[half:])
+            a = b = a[:0]
+            text = b""
         # Tokens lie end to end, so each piece between two neighbouring ends is one pair's overlap.
         end_a, end_b = np.cumsum(v.length_a[a]), np.cumsum(v.length_b[b])
-        ends, shared = np.union1d(end_a, end_b), np.intersect1d(end_a, end_b)
+        ends = np.sort(np.concatenate([end_a, end_b]))
+        shared, ends = ends[:-1][ends[1:] == ends[:-1]], _distinct(ends)
         links = a[np.searchsorted(end_a, ends)] * self.width + b[np.searchsorted(end_b, ends)]
-        last = np.concatenate([[0], end_a])[np.cumsum(n_a)]  # where each segment ends
-        n_groups = np.diff(np.searchsorted(shared, last, "right"), prepend=0)
-        n_links = np.diff(np.searchsorted(ends, last, "right"), prepend=0)
+        last = np.cumsum([len(s.encode()) + 1 for s in segments]) if text else np.zeros(1, np.int64)  # where each segment ends
+        counts = np.column_stack([np.diff(np.searchsorted(side, last, "right"), prepend=0) for side in (end_a, end_b, shared, ends)])
 
         def names(ids: np.ndarray, end: np.ndarray) -> list[str]:
             text, cut = list(map(str, ids.tolist())), [0, *(np.searchsorted(end, shared) + 1).tolist()]
             return [text[i] if j == i + 1 else ",".join(text[i:j]) for i, j in zip(cut, cut[1:])]
 
         named, at = [f"{x}|{y}" for x, y in zip(names(a, end_a), names(b, end_b), strict=True)], 0
-        for segment, n in zip(segments, n_groups.tolist(), strict=True):
+        for segment, n in zip(segments, counts[:, 2].tolist(), strict=True):
             self.place[segment] = len(self.groups)
             self.groups.append(";".join(named[at : at + n]) if n else None)
             at += n
-        self.counts = np.concatenate([self.counts, np.column_stack([n_a, n_b, n_groups, n_links])])
+        self.counts = np.concatenate([self.counts, counts])
         self.links = np.concatenate([self.links, links])
 
-    def align(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[str], list[np.ndarray], np.ndarray]:
-        """Per text its segments and the digest of its groups; the links of each segment; all counts."""
+    def align(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[str], np.ndarray, np.ndarray]:
+        """Per text its segments and the digest of its groups; the segments' links and counts."""
         if len(self.groups) > SEGMENTS:
             self._forget()
         parts = [_BOUNDARY.split(text) if text else [] for text in texts]
-        if new := list(dict.fromkeys(chain.from_iterable(parts)).keys() - self.place.keys()):
+        if new := list(set(chain.from_iterable(parts)) - self.place.keys()):
             self._learn(new)
-        found, digests = [], []
-        for part in parts:
-            places = [self.place[s] for s in part]
-            groups = [self.groups[i] for i in places]
-            if None in groups:
-                places = groups = []
-            found.append(np.array(places, np.int64))
-            digests.append(hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else "")
-        every = np.concatenate(found) if found else np.zeros(0, np.int64)
-        used, local = np.unique(every, return_inverse=True)
-        start = np.cumsum(self.counts[:, 3]) - self.counts[:, 3]
-        links = [self.links[s : s + n] for s, n in zip(start[used].tolist(), self.counts[used, 3].tolist(), strict=True)]
-        return np.split(local, np.cumsum([len(f) for f in found])[:-1]), digests, links, self.counts[used]
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        found = np.fromiter(map(self.place.__getitem__, chain.from_iterable(parts)), np.int64, sizes.sum())
+        lost = np.bincount(np.repeat(np.arange(len(parts)), sizes), self.counts[found, 0] == 0, len(parts)) > 0
+        found = [found[:0] if bad else part for part, bad in zip(np.split(found, np.cumsum(sizes)[:-1]), lost, strict=True)]
+        digests = [
+            hashlib.sha256(";".join(map(self.groups.__getitem__, part.tolist())).encode()).hexdigest() if len(part) else ""
+            for part in found]
+        every = np.concatenate(found)
+        used, local = np.zeros(len(self.groups), bool), np.zeros(len(self.groups), np.int64)
+        used[every] = True
+        used = np.flatnonzero(used)
+        local[used] = np.arange(len(used))
+        # The links of each segment used, one segment after the other.
+        n = self.counts[used, 3]
+        start = np.cumsum(self.counts[:, 3])[used] - n
+        links = self.links[_runs(start, n)]
+        return np.split(local[every], np.cumsum([len(part) for part in found])[:-1]), digests, links, self.counts[used]
+
+
+def _pair_type(pairs: int) -> str:
+    return "<u4" if pairs <= 1 << 32 else "<i8"
 
 
 ALIGNED = (
@@ -153,15 +179,12 @@ def _aligner(tokenizers):
             sizes = batch["text"].str.len().fillna(0).to_numpy(np.int64)
             for _, docs in batch.groupby(np.cumsum(sizes) // CHARACTERS):
                 segments, digests, links, counts = aligner.align(docs["text"].to_list())
-                flat = np.concatenate([*links, np.zeros(0, np.int64)])
                 n_links = counts[:, 3]
-                start = np.cumsum(n_links) - n_links
                 # Distinct pairs of each text, through its distinct segments.
-                once = [np.unique(s) for s in segments]
-                kept = np.concatenate(once)
-                owner = np.repeat(np.repeat(np.arange(len(once)), [len(s) for s in once]), n_links[kept])
-                at = np.repeat(start[kept] - np.cumsum(n_links[kept]) + n_links[kept], n_links[kept]) + np.arange(len(owner))
-                held = np.unique(owner * (len(same) * width) + flat[at]) % (len(same) * width)
+                owner = np.repeat(np.arange(len(segments)), [len(s) for s in segments])
+                owner, kept = np.divmod(_distinct(owner * len(counts) + np.concatenate(segments)), max(len(counts), 1))
+                at = _runs((np.cumsum(n_links) - n_links)[kept], n_links[kept])
+                held = _distinct(np.repeat(owner, n_links[kept]) * (len(same) * width) + links[at]) % (len(same) * width)
                 equal = same[held // width] == held % width
                 regular += np.bincount(held[equal] // width, minlength=len(same))
                 pairs, texts = np.unique(held[~equal], return_counts=True)
@@ -173,7 +196,7 @@ def _aligner(tokenizers):
                     "links": None, "sizes": None, "pairs": None, "texts": None})
                 yield pd.DataFrame({
                     "chunk": [chunk], "doc_id": None, "n_a": 0, "n_b": 0, "n_groups": 0, "n_links": 0, "groups_sha256": None,
-                    "segments": None, "links": [flat.astype("<i8").tobytes()], "sizes": [n_links.astype("<i4").tobytes()],
+                    "segments": None, "links": [links.astype(_pair_type(len(same) * width)).tobytes()], "sizes": [n_links.astype("<i4").tobytes()],
                     "pairs": [pairs], "texts": [texts]})
                 chunk += 1
         ids = np.flatnonzero(regular)
@@ -223,7 +246,8 @@ def align_tokenizers(documents: DataFrame, definition: str, model: bytes) -> tup
     def judge(docs: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         same, regular, most = vectors.value
         chunk, docs = docs[docs["links"].notna()].iloc[0], docs[docs["links"].isna()]
-        links, sizes = np.frombuffer(chunk["links"], "<i8"), np.frombuffer(chunk["sizes"], "<i4")
+        links = np.frombuffer(chunk["links"], _pair_type(len(same) * width)).astype(np.int64)
+        sizes = np.frombuffer(chunk["sizes"], "<i4")
         counts = counts.sort_values("pair")
         a, b = links // width, links % width
         texts, other = regular[a], same[a] != b
