@@ -21,7 +21,7 @@ _BOUNDARY = re.compile(r"(?<=\S) (?!\Z)")
 #: Most characters of the texts that are aligned together.
 CHARACTERS = 4_000_000
 #: Segments whose alignment a worker remembers.
-SEGMENTS = 300_000
+SEGMENTS = 250_000
 
 
 def _printable() -> dict[str, int]:
@@ -97,8 +97,12 @@ class Aligner:
         segments = [s for s in segments if not s[-1].isspace()]
         lines = [" ".join(segments[i : i + 500]) for i in range(0, len(segments), 500)] + loose
         segments += loose
-        ids_a = [e.ids for e in v.a.encode_batch_fast([" " + line for line in lines], add_special_tokens=False)]
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, v.b.encode(lines, num_threads=1)))
+        ids_a, ids_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i in range(0, len(lines), 20):  # few at a time, as each token takes much room while it is encoded
+            part = lines[i : i + 20]
+            ids_a += [np.array(e.ids, np.int64) for e in v.a.encode_batch_fast([" " + line for line in part], add_special_tokens=False)]
+            ids_b += [np.array(ids, np.int64) for ids in v.b.encode(part, num_threads=1)]
+        a, b = np.concatenate(ids_a), np.concatenate(ids_b)
         text = "".join([" " + line for line in lines]).encode()
         if any(b"".join(map(table.__getitem__, ids.tolist())) != text for ids, table in ((a, v.bytes_a), (b, v.bytes_b))):
             if len(segments) > 1:
