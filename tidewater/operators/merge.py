@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.keys import assign_keys
+from tidewater.operators.keys import assign_keys, sequence_numbers
 from tidewater.session import ts
 
 
@@ -55,6 +55,7 @@ def upsert(
     unknown_member: DataFrame | None = None,
     helpers: Sequence[str] = (),
     carry: Sequence[str] = (),
+    last_key: int | None = None,
 ) -> UpsertResult:
     """Applies a change set at batch ``cutoff``.
 
@@ -65,7 +66,8 @@ def upsert(
     unknown member) keep their key; new rows get the previous maximum key plus
     their rank in ``order`` (default: the natural keys).  ``unknown_member`` is
     added when the table is first created.  ``carry`` names target columns whose old
-    values of replaced rows are returned as ``replaced`` (``_old_<column>``).
+    values of replaced rows are returned as ``replaced`` (``_old_<column>``).  ``last_key`` is the
+    highest key given so far, for a ``target`` that is only a part of its table.
     """
     natural_keys = list(natural_keys)
     order = list(order or natural_keys)
@@ -93,6 +95,8 @@ def upsert(
     new_rows = tagged.filter(F.col(key).isNull()).drop(key, "_prev", *[f"_old_{c}" for c in carry])
     if new_rows.isEmpty():
         numbered = new_rows.withColumn(key, F.lit(None).cast("bigint"))
+    elif last_key is not None:
+        numbered = sequence_numbers(new_rows, order, last_key, key)
     else:
         numbered = assign_keys(new_rows, target, key, order)
     inserted = numbered.select(

@@ -11,6 +11,7 @@ table of its layer succeeded at ``N``.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import json
 import threading
 import time
@@ -32,11 +33,12 @@ from tidewater.operators.history import (
     completed_batch,
 )
 from tidewater.operators.merge import key_match, upsert
-from tidewater.operators.temporal import in_window
+from tidewater.operators.temporal import in_window, latest_per_key
 from tidewater.plans.dimensions import DIMENSIONS
 from tidewater.plans.facts import FACTS
 from tidewater.plans.model import INITIAL_CUTOFF
 from tidewater.session import to_datetime, ts
+from tidewater.sources.keyed import KeyedTable
 from tidewater.sources.store import NULL_MONTH, Store, manifest
 from tidewater.sources.tables import SALES_SOURCES, SOURCES, SourceSet
 
@@ -45,6 +47,14 @@ WAREHOUSE = "warehouse"
 SPECS = {**DIMENSIONS, **FACTS}
 WAREHOUSE_ORDER = tuple(DIMENSIONS) + tuple(FACTS)
 
+#: Edit-stamped sources kept as latest states: the row id, and the id by whose ranges they are split.
+LATEST_STATES = {
+    "order_lines": ("order_line_id", "order_id"),
+    "order_headers": ("order_id", "order_id"),
+    "invoice_lines": ("invoice_line_id", "invoice_id"),
+    "invoice_headers": ("invoice_id", "invoice_id"),
+}
+
 
 class BatchStopped(RuntimeError):
     """Raised when a run is stopped on purpose between writing and recording."""
@@ -275,9 +285,38 @@ class Deployment:
         self._complete(STAGING, self.staging_tables, N)
         return runs
 
+    def latest_state(self, table: str, cutoff, rows=None) -> tuple[KeyedTable, str] | None:
+        """The latest edit of every row staged up to ``cutoff``: a keyed table and its version.
+
+        A version belongs to the folder of the last batch in it.  If there is none yet, the batches
+        staged since the newest earlier version are merged into that one, which opens only the parts
+        that these batches touch."""
+        done = self._successes(STAGING, table, rows, cutoff)
+        if table not in LATEST_STATES or not done:
+            return None
+        key, part_by = LATEST_STATES[table]
+        state = KeyedTable(self.spark, f"{self.store.root}/latest/{table}", part_by)
+        schema = schema_from_snapshot(done[-1].table_schema)
+        if not {key, part_by, "last_edited_when"} <= set(schema.names):
+            return None
+        names = [hashlib.md5(f"{r.location} {schema.simpleString()}".encode()).hexdigest() for r in done]
+        known = [i for i, name in enumerate(names) if state.has(name)]
+        since = known[-1] + 1 if known else 0
+        if since < len(done):
+            changes = self.store.read([r.location for r in done[since:]], schema).drop("load_date")
+
+            def combine(old: DataFrame | None) -> DataFrame:
+                return latest_per_key(changes if old is None else old.unionByName(changes), key, ["last_edited_when"])
+
+            state.merge(names[-1], names[since - 1] if known else None, changes, combine)
+        return state, names[-1]
+
     # ---------------------------------------------------------------- warehouse
     def view_at(self, cutoff) -> Callable[[str], DataFrame]:
-        """Source name -> rows visible at ``cutoff`` (staged, or read from the extracts)."""
+        """Source name -> rows visible at ``cutoff`` (staged, or read from the extracts).
+
+        On staged tables, the view's ``edited(name, last_cutoff)`` gives the rows of the batches
+        after ``last_cutoff`` alone, and ``latest(name)`` the source's latest state, if one is kept."""
         N = to_datetime(cutoff)
         cache: dict[str, DataFrame] = {}
         rows = self.ledger_rows() if self.read_staging else None
@@ -299,6 +338,22 @@ class Deployment:
                     cache[name] = self.sources[name].filter(in_window(spec.time_column, self.initial, N))
             return cache[name]
 
+        def edited(name: str, last_cutoff) -> DataFrame:
+            if self.sources.derived(name) is not None:
+                return view(name)
+            recent = [r for r in self._successes(STAGING, name, rows, N) if r.cutoff > to_datetime(last_cutoff)]
+            return self.store.read([r.location for r in recent], self.staged_schema(name, rows)) if recent else view(name).limit(0)
+
+        states: dict[str, tuple | None] = {}
+
+        def latest(name: str):
+            with lock:
+                if name not in states:
+                    states[name] = None if self.sources.derived(name) is not None else self.latest_state(name, N, rows)
+                return states[name]
+
+        if self.read_staging:
+            view.edited, view.latest = edited, latest
         return view
 
     def table(self, name: str, at=None, rows=None) -> DataFrame | None:

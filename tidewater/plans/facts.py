@@ -61,8 +61,41 @@ def touched_lines(
     return ids.distinct()
 
 
-def _latest_touched(lines: DataFrame, headers: DataFrame, line_id: str, header_id: str, L, N, triggers=()):
-    """Latest versions (at or before ``N``) of the touched lines and of their headers."""
+def edited_rows(view, name: str, last_cutoff, cutoff) -> DataFrame:
+    """Rows of a source edited in ``(L, N]``, from the batches staged since ``L`` where there are any.
+
+    The latest edit of a row at or before ``N`` lies in the window if any edit of it does, so
+    whatever depends on a row's own latest edit needs no older rows."""
+    read = getattr(view, "edited", None)
+    rows = read(name, last_cutoff) if read else view(name)
+    return rows.filter(in_window("last_edited_when", last_cutoff, cutoff))
+
+
+def _latest_touched(view, lines: tuple[str, list[str]], headers: tuple[str, list[str]], line_id: str, header_id: str, L, N, triggers=()):
+    """Latest versions (at or before ``N``) of the touched lines and of their headers.
+
+    ``lines`` and ``headers`` are a source's name and the columns to read.  Where the view keeps
+    latest states split by ``header_id``, only the parts of the headers touched are opened, or
+    all parts if a trigger has ids; otherwise the edit history is aggregated."""
+    kept = getattr(view, "latest", lambda name: None)
+    states = [kept(name) for name, _ in (lines, headers)]
+    if None in states:
+        return _latest_from_history(
+            view(lines[0]).select(*lines[1]), view(headers[0]).select(*headers[1]), line_id, header_id, L, N, triggers)
+    touched = edited_rows(view, lines[0], L, N).select(header_id).unionByName(
+        edited_rows(view, headers[0], L, N).select(header_id)).distinct()
+    triggers = [(column, changed) for column, changed in triggers if not changed.isEmpty()]
+    parts = None if triggers else states[0][0].touched(touched)
+    latest_lines, latest_headers = (
+        state.read(version, parts).select(*columns) for (state, version), (_, columns) in zip(states, (lines, headers), strict=True))
+    ids = latest_lines.join(touched, header_id, "left_semi").select(line_id)
+    for column, changed in triggers:
+        ids = ids.unionByName(latest_lines.join(changed, column, "left_semi").select(line_id))
+    return latest_lines.join(ids.distinct(), line_id, "left_semi"), latest_headers
+
+
+def _latest_from_history(lines: DataFrame, headers: DataFrame, line_id: str, header_id: str, L, N, triggers=()):
+    """Latest versions of the touched lines and their headers, from all edits of them."""
     visible_lines = lines.filter(F.col("last_edited_when") <= ts(N))
     visible_headers = headers.filter(F.col("last_edited_when") <= ts(N))
     ids = touched_lines(visible_lines, visible_headers, line_id, header_id, L, N, triggers)
@@ -94,14 +127,14 @@ def build_order(view, L, N, dims) -> DataFrame:
     packages = codes_as_of(view, "PackageTypes", N, "package_type_id", "package", "_pkg_vf")
     changed_packages = packages.filter(F.col("_pkg_vf") > ts(L)).select("package_type_id")
     lines, headers = _latest_touched(
-        view("order_lines").select(
+        view, ("order_lines", [
             "order_line_id", "order_id", "stock_item_id", "description", "package_type_id", "quantity",
             "unit_price", "tax_rate", "last_edited_when",
-        ),
-        view("order_headers").select(
+        ]),
+        ("order_headers", [
             "order_id", "customer_id", "salesperson_person_id", "picked_by_person_id", "backorder_order_id",
             "order_date", "picking_completed_when", "last_edited_when",
-        ),
+        ]),
         "order_line_id", "order_id", L, N, [("package_type_id", changed_packages)],
     )
     headers = headers.withColumnRenamed("last_edited_when", "_h_edit").withColumnRenamed(
@@ -131,14 +164,14 @@ def build_sale(view, L, N, dims) -> DataFrame:
     packages = codes_as_of(view, "PackageTypes", N, "package_type_id", "package", "_pkg_vf")
     items = _items_as_of(view, N)
     lines, headers = _latest_touched(
-        view("invoice_lines").select(
+        view, ("invoice_lines", [
             "invoice_line_id", "invoice_id", "stock_item_id", "description", "package_type_id", "quantity",
             "unit_price", "tax_rate", "tax_amount", "line_profit", "extended_price", "last_edited_when",
-        ),
-        view("invoice_headers").select(
+        ]),
+        ("invoice_headers", [
             "invoice_id", "customer_id", "bill_to_customer_id", "salesperson_person_id", "invoice_date",
             "confirmed_delivery_time", "last_edited_when",
-        ),
+        ]),
         "invoice_line_id", "invoice_id", L, N,
         [("package_type_id", packages.filter(F.col("_pkg_vf") > ts(L)).select("package_type_id")),
          ("stock_item_id", items.filter(F.col("_item_vf") > ts(L)).select("stock_item_id"))],
@@ -214,8 +247,7 @@ def build_purchase(view, L, N, dims) -> DataFrame:
 
 
 def build_movement(view, L, N, dims) -> DataFrame:
-    tx = latest_edit(view("stock_item_transactions"), "stock_item_transaction_id", N)
-    tx = tx.filter(F.col("last_edited_when") > ts(L))
+    tx = latest_edit(edited_rows(view, "stock_item_transactions", L, N), "stock_item_transaction_id", N)
     j = lookup_key(tx, dims["dim_stock_item"], "stock_item_id", "source_stock_item_id", "stock_item_key", "stock_item_key")
     j = lookup_key(j, dims["dim_customer"], "customer_id", "source_customer_id", "customer_key", "customer_key")
     j = lookup_key(j, dims["dim_supplier"], "supplier_id", "source_supplier_id", "supplier_key", "supplier_key")
@@ -234,7 +266,7 @@ def build_movement(view, L, N, dims) -> DataFrame:
 
 
 def build_stock_holding(view, L, N, dims) -> DataFrame:
-    h = latest_edit(view("stock_item_holdings"), "stock_item_id", N).filter(F.col("last_edited_when") > ts(L))
+    h = latest_edit(edited_rows(view, "stock_item_holdings", L, N), "stock_item_id", N)
     items = dims["dim_stock_item"].filter(F.col("stock_item_key") != 0).select(
         F.col("source_stock_item_id").alias("stock_item_id"), "stock_item_key"
     )
@@ -262,9 +294,9 @@ def union_aligned(*dfs: DataFrame) -> DataFrame:
 
 
 def build_transaction(view, L, N, dims, bill_to_lookup: str = "customer_id") -> DataFrame:
-    ct = latest_edit(view("customer_transactions"), "customer_transaction_id", N)
-    st = latest_edit(view("supplier_transactions"), "supplier_transaction_id", N)
-    tx = union_aligned(ct, st).select(*TRANSACTION_COLUMNS).filter(F.col("last_edited_when") > ts(L))
+    ct = latest_edit(edited_rows(view, "customer_transactions", L, N), "customer_transaction_id", N)
+    st = latest_edit(edited_rows(view, "supplier_transactions", L, N), "supplier_transaction_id", N)
+    tx = union_aligned(ct, st).select(*TRANSACTION_COLUMNS)
     invoices = latest_edit(
         view("invoice_headers").select("invoice_id", "customer_id", "last_edited_when"), "invoice_id", N
     ).select(F.col("invoice_id").alias("_inv_id"), F.col("customer_id").alias("_inv_customer"))

@@ -3,21 +3,21 @@
 Sources are file streams read under the declared schema; every query keeps a
 checkpoint, so a restart resumes where it stopped.  Appends go to the Parquet
 file sink (its commit log makes each micro-batch land once).  Keyed targets are
-upserted in ``foreachBatch``: each micro-batch writes the target's next version to
-a folder named by its batch id and skips the work if that version is already
-complete, so a replayed micro-batch after a crash is neither lost nor applied twice.
+upserted in ``foreachBatch``: the target is split by id ranges, and each micro-batch
+rewrites only the parts that hold its ids.  The new version is named by the batch id, and
+the work is skipped if it exists, so a micro-batch replayed after a crash is neither lost
+nor applied twice.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.keys import max_key
 from tidewater.operators.merge import upsert
 from tidewater.operators.temporal import latest_per_key
-from tidewater.sources.store import child_names, path_exists
+from tidewater.sources.keyed import KeyedTable
 from tidewater.sources.tables import SOURCES, SourceSet
 from tidewater.session import new_workspace
 
@@ -39,34 +39,21 @@ def _drain(query) -> None:
         raise query.exception()
 
 
-class VersionedTarget:
-    """A keyed table whose versions are written per micro-batch id."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema):
-        self.spark, self.folder, self.schema = spark, folder, schema
+class StreamTarget(KeyedTable):
+    """A keyed table with one version per micro-batch."""
 
-    def _done(self) -> dict[int, str]:
-        out = {}
-        for child in child_names(self.spark, self.folder):
-            head = child.split("-")[0]
-            if head.startswith("b") and head[1:].isdigit() and path_exists(
-                    self.spark, f"{self.folder}/{child}/_SUCCESS"):
-                out.setdefault(int(head[1:]), f"{self.folder}/{child}")
-        return out
+    @staticmethod
+    def _name(batch_id: int) -> str:
+        return f"b{batch_id:012d}"
 
-    def current(self, before: int | None = None) -> DataFrame | None:
-        done = self._done()
-        ids = sorted(b for b in done if before is None or b < before)
-        if not ids:
-            return None
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(done[ids[-1]])
+    def latest(self, before: int | None = None) -> str | None:
+        names = [v for v in self.versions() if before is None or v < self._name(before)]
+        return names[-1] if names else None
 
-    def apply(self, batch_id: int, make) -> None:
-        if batch_id in self._done():
-            return
-        new = make(self.current(before=batch_id))
-        new.write.mode("errorifexists").parquet(f"{self.folder}/b{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+    def apply(self, batch_id: int, changes: DataFrame, combine, notes=None) -> None:
+        """Merges a micro-batch into the parts that it touches, unless that has been done before."""
+        if not self.has(self._name(batch_id)):
+            self.merge(self._name(batch_id), self.latest(before=batch_id), changes, combine, notes)
 
 
 def stage_order_lines_stream(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -93,17 +80,16 @@ def _latest_lines_merge(batch: DataFrame, key: str):
 def latest_line_state_stream(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Keeps each order line's latest edit; copies and older late rows change nothing."""
     root = root or new_workspace(spark, "stream-latest")
-    schema = SOURCES["order_lines"].struct_type()
-    target = VersionedTarget(spark, f"{root}/latest_order_lines", schema)
+    target = StreamTarget(spark, f"{root}/latest_order_lines", "order_line_id")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        target.apply(batch_id, _latest_lines_merge(batch, "order_line_id"))
+        target.apply(batch_id, batch, _latest_lines_merge(batch, "order_line_id"))
 
     for _ in range(2):
         q = (line_stream(spark, source_dir, "order_lines").writeStream.foreachBatch(per_batch)
              .option("checkpointLocation", f"{root}/_checkpoints/latest").trigger(availableNow=True).start())
         _drain(q)
-    return target.current()
+    return target.read(target.latest())
 
 
 def sale_fact_stream(spark: SparkSession, source_dir: str, root: str | None = None, cutoff="2019-01-01") -> DataFrame:
@@ -118,30 +104,27 @@ def sale_fact_stream(spark: SparkSession, source_dir: str, root: str | None = No
     d = warehouse(spark, sources, ["dim_city", "dim_customer", "dim_stock_item", "dim_employee"], label="stream-dims")
     dims = {t: d.table(t) for t in ("dim_city", "dim_customer", "dim_stock_item", "dim_employee")}
     spec = FACTS["fact_sale"]
-    lines_state = VersionedTarget(spark, f"{root}/latest_invoice_lines", SOURCES["invoice_lines"].struct_type())
-    fact_schema = None
-    facts = VersionedTarget(spark, f"{root}/fact_sale", None)
+    lines_state = StreamTarget(spark, f"{root}/latest_invoice_lines", "invoice_line_id")
+    facts = StreamTarget(spark, f"{root}/fact_sale", "source_invoice_line_id")
+    attrs = [c for c in spec.columns if c not in (spec.key, *spec.natural_keys, "load_date", "last_load_date")]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        nonlocal fact_schema
-        lines_state.apply(batch_id, _latest_lines_merge(batch, "invoice_line_id"))
-        latest = lines_state.current()
+        lines_state.apply(batch_id, batch, _latest_lines_merge(batch, "invoice_line_id"))
+        latest = lines_state.read(lines_state.latest(before=batch_id + 1), lines_state.touched(batch))
         changed = latest.join(batch.select("invoice_line_id").distinct(), "invoice_line_id", "left_semi")
 
         def view(name):
             return changed if name == "invoice_lines" else sources[name]
 
-        rows = build_sale(view, INITIAL_CUTOFF, cutoff, dims)
-        attrs = [c for c in spec.columns if c not in (spec.key, *spec.natural_keys, "load_date", "last_load_date")]
-
+        rows = build_sale(view, INITIAL_CUTOFF, cutoff, dims).select(*spec.natural_keys, *attrs)
+        last_key = facts.describe(facts.latest(before=batch_id))["notes"].get("last_key", 0)
         results = []
 
-        def make(current):
-            results.append(upsert(current, rows.select(*spec.natural_keys, *attrs), spec.key, spec.natural_keys,
-                                  cutoff, order=list(spec.order)))
+        def combine(current):
+            results.append(upsert(current, rows, spec.key, spec.natural_keys, cutoff, order=list(spec.order), last_key=last_key))
             return results[-1].table.select(*spec.columns)
 
-        facts.apply(batch_id, make)
+        facts.apply(batch_id, rows, combine, lambda written: {"last_key": max(last_key, max_key(written, spec.key))})
         for result in results:
             result.release()
 
@@ -149,7 +132,7 @@ def sale_fact_stream(spark: SparkSession, source_dir: str, root: str | None = No
         q = (line_stream(spark, source_dir, "invoice_lines").writeStream.foreachBatch(per_batch)
              .option("checkpointLocation", f"{root}/_checkpoints/sales").trigger(availableNow=True).start())
         _drain(q)
-    return facts.current().select(
+    return facts.read(facts.latest()).select(
         "sale_key", "source_invoice_line_id", "source_invoice_id", "customer_key", "stock_item_key",
         "invoice_date_key", "quantity", "total_excluding_tax", "total_including_tax", "profit")
 
