@@ -101,3 +101,19 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3), (129, 100)]
     found = {tuple(r) for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {(i, 10) for i in range(11, 41)} | {(i, 100) for i in range(101, 130)}
+
+
+def test_path_scores_decide_inside_an_article():
+    prose = "<p>A sentence of the article, with some words, goes on. And it has more to say, as you see.</p>"
+    page = f"<article><h1>Title</h1>{(prose + '<div>Print <span>Save</span></div>') * 6}<h2>End</h2><p>Short.</p></article>"
+    text = main_text(page).split("\n")
+    assert len(text) == 9 and text[0] == "Title" and text[-2:] == ["End", "Short."] and "Print Save" not in text
+
+
+def test_quotes_forms_and_deep_pages():
+    assert main_text("<p title=don't>Hello there.</p>") == main_text("<p \">Hello there.</p>") == "Hello there."
+    assert main_text('<p title="a > b">Hello there.</p>') == "Hello there."
+    assert main_text("<form><h1>Title</h1><p>All text of this page stands in a form.</p></form>").startswith("Title\nAll text")
+    words = [f"word{i}" for i in range(20_000)]
+    assert main_text("".join(f"<div>{w}" for w in words)).split("\n")[-1] == words[-1]
+    assert main_text("<p " * 20_000) == ""
