@@ -198,3 +198,34 @@ def test_code_lengths_do_not_depend_on_the_block_size(monkeypatch):
     monkeypatch.setattr(language, "_BLOCK", 5)
     assert np.allclose(trees.code_lengths(texts), whole)
     assert whole[1, 0] == whole[2, 0] == 0 < whole[4, 0]
+
+
+def test_leaks_equal_brute_force(spark):
+    """Random items of 1 to 20 words, copied with changed words, between random words."""
+    rng = np.random.default_rng(11)
+    vocabulary = np.array([f"w{i}" for i in range(4000)])
+    items = [list(rng.choice(vocabulary, n)) for n in [*range(1, 21)] * 4] + [["same"] * 60 + list(rng.choice(vocabulary, 5))]
+    docs = []
+    for n, item in enumerate(items):
+        changed = item[:]
+        for at in rng.choice(len(item), min(len(item), n % 4), replace=False):
+            changed[at] = "changed"
+        around = [list(rng.choice(vocabulary, n % 3 * 5)) for _ in range(2)]
+        docs.append(around[0] + changed + around[1])
+    docs += [["same"] * 300, ["x"], []]
+
+    def leaks(doc, item):
+        wide, least = min(13, len(item)), 1.0 if len(item) < 10 else 0.8
+        if len(item) < 5 and len(item) != len(doc):
+            return False
+        for shift in range(1 - len(item), len(doc)):
+            equal = [int(0 <= shift + i < len(doc) and doc[shift + i] == w) for i, w in enumerate(item)]
+            if any(sum(equal[i : i + wide]) >= least * wide - 1e-9 for i in range(len(item) - wide + 1)):
+                return True
+        return False
+
+    want = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if leaks(doc, item)}
+    found = find_leaks(
+        spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(items)], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == want and len(want) > 50

@@ -7,9 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.decontamination import BROADCAST_ROWS
 from tidewater.llm.tables import read_table, saved
 
+#: Most rows (three numbers each) that are sent to every executor; larger tables are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 #: A word is a run of digits, letters a-z and characters outside ASCII.
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that name a license by themselves.
