@@ -41,7 +41,7 @@ class Lexicon:
 def learn_terms(labelled: DataFrame, max_terms: int, min_texts: int = 3) -> Lexicon:
     """Terms whose presence goes with the label, from rows of (text, toxic).
 
-    Copies must not make a term look frequent, so texts that share their four smallest word hashes
+    Copies must not make a term look frequent, so texts that share their two smallest word hashes
     count once.
     """
 
@@ -51,7 +51,7 @@ def learn_terms(labelled: DataFrame, max_terms: int, min_texts: int = 3) -> Lexi
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
                 words = set(_WORD.findall((text or "").lower()))
                 if words:
-                    origin = hash(tuple(nsmallest(4, map(xxhash.xxh64_intdigest, words))))
+                    origin = hash(tuple(nsmallest(2, map(xxhash.xxh64_intdigest, words))))
                     rows += [(w, int(toxic), origin) for w in words | {""}]
             yield pd.DataFrame(rows, columns=["term", "toxic", "origin"])
 
