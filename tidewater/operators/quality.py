@@ -180,3 +180,11 @@ def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     return groups.agg(total(F.col("_before"), "rows_before"), total(F.col("_after"), "rows_after"),
                       total(F.greatest(surplus, F.lit(0)), "missing_rows"),
                       total(F.greatest(-surplus, F.lit(0)), "extra_rows"))
+
+
+def row_checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that changes if any value of any row does, whatever the order of the rows.
+
+    Repeated rows count each time, and NULL differs from every value."""
+    nulls = [F.col(c).isNull() for c in columns]
+    return F.sum(F.xxhash64(*columns, *nulls).cast("decimal(20,0)"))

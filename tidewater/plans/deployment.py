@@ -88,6 +88,9 @@ class TableRun:
     rows_total: int = 0
     failures: list | None = None
     seconds: float = 0.0
+    source_rows: int = 0
+    missing_rows: int = 0
+    extra_rows: int = 0
 
 
 def schema_from_snapshot(snapshot: str) -> StructType:
@@ -109,9 +112,11 @@ class Deployment:
         migrations: Sequence[Migration] = (),
         spec_version: int = 1,
         row_checks: dict[str, dict[str, str]] | None = None,
+        copy_rows: Callable[[str, DataFrame], DataFrame] | None = None,
     ):
         """``row_checks`` adds checks of the user's own: table -> name -> SQL condition that
-        every row of a batch must meet."""
+        every row of a batch must meet.  ``copy_rows(table, rows)`` carries rows over to staging, for
+        instance by way of another system; what arrives is compared with the source."""
         self.spark = spark
         self.store = Store(spark, root)
         self.sources = sources
@@ -123,6 +128,7 @@ class Deployment:
         self.migrations = list(migrations)
         self.spec_version = spec_version
         self.row_checks = dict(row_checks or {})
+        self.copy_rows = copy_rows or (lambda table, rows: rows)
         self.table_ledger = self.store.ledger("tables", TABLE_LEDGER)
         self.batch_ledger = self.store.ledger("batches", BATCH_LEDGER)
         self.migration_ledger = self.store.ledger("migrations", MIGRATION_LEDGER)
@@ -246,6 +252,9 @@ class Deployment:
     ) -> list[TableRun]:
         """Stages every due source for window ``(L, N]`` and records ledgers.
 
+        A checksum of all source rows is taken while they are written and compared with that of the
+        staged rows, so a single changed value fails the table and leaves the batch open.
+
         ``tables`` limits the run; the batch counts as complete only once every table of the
         deployment has been staged."""
         N = to_datetime(cutoff)
@@ -260,23 +269,20 @@ class Deployment:
                 rows = self.ledger_rows()
                 schema = self.staged_schema(table, rows)
             spec = SOURCES[table]
-            source = self.sources[table]
-            window = source.filter(in_window(spec.time_column, L, N)).withColumn("load_date", ts(N))
-            window = self.conform(window, schema)
+            source = self.sources[table].filter(in_window(spec.time_column, L, N)).withColumn("load_date", ts(N))
+            window = self.conform(source, schema)
+            totals = [F.count(F.lit(1)).alias("rows"), quality.row_checksum(schema.names).alias("checksum")]
             observed = Observation(f"stage_{table}")
-            location = self.store.write(window.observe(observed, F.count(F.lit(1)).alias("rows")), STAGING, table, N)
+            location = self.store.write(self.copy_rows(table, window.observe(observed, *totals)), STAGING, table, N)
             if stop_after_write is not None and stop_after_write(table):
                 raise BatchStopped(f"stopped after writing {table} at {N}")
             staged = self.store.read(location, schema)
-            expected = source.filter(in_window(spec.time_column, L, N))
-            source_count = observed.get["rows"]
-            staged_count = staged.count()
-            compare = [f.name for f in schema.fields if f.name != "load_date" and f.name in expected.columns]
-            mismatches = quality.sample_mismatches(
-                expected.select(*compare), staged.select(*compare), [c for c in spec.sort_key if c in compare]
-            )
-            ok = source_count == staged_count and mismatches == 0 and table not in fail_checks
-            run = TableRun(table, STAGING, L, N, "Success" if ok else "Failed", row_count=staged_count)
+            found, expected = staged.agg(*totals).first(), observed.get
+            run = TableRun(table, STAGING, L, N, "Success", row_count=found["rows"], source_rows=expected["rows"])
+            if (found["rows"], found["checksum"]) != (expected["rows"], expected["checksum"]):
+                run.missing_rows, run.extra_rows = quality.row_differences(window, staged).first()[2:]
+            if run.missing_rows or run.extra_rows or table in fail_checks:
+                run.status = "Failed"
             self._record(run, schema, location)
             return run
 
@@ -311,6 +317,12 @@ class Deployment:
             state.merge(names[-1], names[since - 1] if known else None, changes, combine)
         return state, names[-1]
 
+    def staging_report(self, runs: Sequence[TableRun]) -> DataFrame:
+        """One row per staged table: source and staged rows, and how many of each the other side lacks."""
+        return self.spark.createDataFrame(
+            [(r.table_name, r.source_rows, r.row_count, r.missing_rows, r.extra_rows, r.status) for r in runs],
+            "table_name string, source_rows bigint, staged_rows bigint, missing_rows bigint, extra_rows bigint, status string")
+
     # ---------------------------------------------------------------- warehouse
     def view_at(self, cutoff) -> Callable[[str], DataFrame]:
         """Source name -> rows visible at ``cutoff`` (staged, or read from the extracts).
