@@ -27,3 +27,9 @@ def test_chains_match_brute_force(spark):
     df = spark.createDataFrame(list(edges.items()), "id bigint, nxt bigint")
     got = {r.id: (r.end_id, r.steps, r.complete) for r in resolve_chains(df, "id", "nxt").collect()}
     assert got == brute_force(edges)
+
+
+def test_a_node_naming_itself_can_be_a_cycle(spark):
+    df = spark.createDataFrame([(1, 1), (2, 1), (3, None), (4, 3)], "id bigint, nxt bigint")
+    got = {r.id: (r.end_id, r.steps, r.complete) for r in resolve_chains(df, "id", "nxt", self_ends=False).collect()}
+    assert got == {1: (None, None, False), 2: (None, None, False), 3: (3, 0, True), 4: (3, 1, True)}

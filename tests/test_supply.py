@@ -14,6 +14,7 @@ REPORTS = {
     supply.purchase_invoice_match: supply.PURCHASE_INVOICE_MATCH_SQL,
     supply.stock_balance_check: supply.STOCK_BALANCE_CHECK_SQL,
     supply.replenishment_list: supply.REPLENISHMENT_LIST_SQL,
+    supply.supplier_delivery_performance: supply.SUPPLIER_DELIVERY_SQL,
 }
 
 
@@ -25,7 +26,7 @@ def sf(data_dir):
 @pytest.fixture(scope="module")
 def duck(sf):
     con = duckdb.connect()
-    for t in (*SUPPLY_SOURCES, "customer_versions", "stock_item_versions", "invoice_headers"):
+    for t in (*SUPPLY_SOURCES, "customer_versions", "stock_item_versions", "supplier_versions", "invoice_headers"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf}/{t}.parquet')")
     return con
 
@@ -35,7 +36,7 @@ def test_report_equals_sql(spark, duck, sf, report):
     df = report(spark, sf)
     rows = duck.execute(f"SELECT {', '.join(df.columns)} FROM ({REPORTS[report]})").fetchall()
     assert rows
-    assert sorted(map(tuple, df.collect()), key=lambda r: r[0]) == sorted(rows, key=lambda r: r[0])
+    assert sorted(map(tuple, df.collect()), key=lambda r: r[:2]) == sorted(rows, key=lambda r: r[:2])
 
 
 def latest(duck, table, key, cutoff):

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def resolve_chains(nodes: DataFrame, id_col: str, next_col: str) -> DataFrame:
+def resolve_chains(nodes: DataFrame, id_col: str, next_col: str, self_ends: bool = True) -> DataFrame:
     """Follows ``next_col`` from every node to the end of its chain.
 
-    ``nodes``: one row per existing node; ``next_col`` is NULL (or the node itself)
-    where a chain ends.  Returns ``id, end_id, steps, complete, cyclic``: ``end_id``
+    ``nodes``: one row per existing node; ``next_col`` is NULL where a chain ends.  A node that
+    names itself ends a chain too, or is a cycle if ``self_ends`` is false.  Returns ``id, end_id, steps, complete, cyclic``: ``end_id``
     is the last existing node reached, ``steps`` the links followed to reach it and
     ``complete`` false when a link pointed at a missing node.
     """
@@ -27,7 +27,7 @@ def resolve_chains(nodes: DataFrame, id_col: str, next_col: str) -> DataFrame:
     base = nodes.select(F.col(id_col).alias("id"), F.col(next_col).alias("nxt"))
     exists = base.select(F.col("id").alias("_eid"))
     b = base.join(exists, base["nxt"] == exists["_eid"], "left")
-    terminal = F.col("nxt").isNull() | (F.col("nxt") == F.col("id"))
+    terminal = F.col("nxt").isNull() | (F.lit(self_ends) & (F.col("nxt") == F.col("id")))
     missing = ~terminal & F.col("_eid").isNull()
     state = b.select(
         "id",

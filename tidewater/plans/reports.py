@@ -106,7 +106,7 @@ def backorder_chains(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each order with a backorder: the last order of its chain and the links followed."""
     src = _sources(spark, source_dir)
     orders = latest(src, "order_headers", "order_id", columns=["order_id", "backorder_order_id", "last_edited_when"])
-    chains = resolve_chains(orders, "order_id", "backorder_order_id")
+    chains = resolve_chains(orders, "order_id", "backorder_order_id", self_ends=False)
     starts = orders.filter(F.col("backorder_order_id").isNotNull()).select(F.col("order_id").alias("id"))
     return chains.join(starts, "id", "left_semi").select(
         F.col("id").alias("order_id"), F.col("end_id").alias("final_order_id"), F.col("steps").alias("links"),

@@ -214,6 +214,27 @@ def stock_out_periods(spark: SparkSession, source_dir: str, cutoff=REPORT_CUTOFF
     ).drop("_refills")
 
 
+def supplier_delivery_performance(spark: SparkSession, source_dir: str, cutoff=REPORT_CUTOFF) -> DataFrame:
+    """How punctually and completely each supplier delivers, per year of order.
+
+    Counts finalized order lines.  A line without goods, or without either date, is neither on time
+    nor late; goods beyond what was ordered do not raise the fill rate."""
+    sources = SourceSet(spark, source_dir)
+    lines = latest_edit(sources["purchase_order_lines"].select(
+        "purchase_order_line_id", "supplier_id", "order_date", "expected_delivery_date", "last_receipt_date", "ordered_outers",
+        "received_outers", "is_order_line_finalized", "last_edited_when"), "purchase_order_line_id", cutoff)
+    late = F.when(F.col("received_outers") > 0, F.date_diff("last_receipt_date", "expected_delivery_date"))
+    received = F.sum(F.least("received_outers", "ordered_outers")).cast("double")
+    years = lines.where("is_order_line_finalized").withColumn("days_late", late).groupBy(
+        "supplier_id", F.year("order_date").alias("order_year")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("days_late") <= 0).alias("on_time_lines"),
+        F.count_if(F.col("days_late") > 0).alias("late_lines"), F.avg("days_late").alias("avg_days_late"),
+        F.try_divide(received, F.sum("ordered_outers").cast("double")).alias("fill_rate"))
+    names = as_of(sources["supplier_versions"].select("supplier_id", "supplier_name", "valid_from", "valid_to"), "supplier_id", cutoff)
+    return years.join(names.select("supplier_id", "supplier_name"), "supplier_id", "left").select(
+        "supplier_id", "order_year", "supplier_name", "lines", "on_time_lines", "late_lines", "avg_days_late", "fill_rate")
+
+
 # ----------------------------------------------------------------- reference SQL
 def _latest_sql(table: str, key: str, cutoff: str = REPORT_CUTOFF) -> str:
     return (f"(SELECT * FROM {table} WHERE last_edited_when <= TIMESTAMP '{cutoff}' "
@@ -278,3 +299,15 @@ SELECT stock_item_id, supplier_id, quantity_on_hand, quantity_on_order::BIGINT A
        CASE WHEN quantity_per_outer > 0 THEN greatest(0, ceil(
          (target_stock_level - quantity_on_hand - quantity_on_order) / quantity_per_outer))::BIGINT END AS outers_to_order
 FROM stock WHERE quantity_on_hand + quantity_on_order <= reorder_level"""
+
+SUPPLIER_DELIVERY_SQL = f"""
+WITH line AS (
+  SELECT *, date_diff('day', expected_delivery_date, last_receipt_date) AS days_late, year(order_date)::INT AS order_year
+  FROM {_latest_sql("purchase_order_lines", "purchase_order_line_id")} WHERE is_order_line_finalized)
+SELECT supplier_id, order_year, any_value(supplier_name) AS supplier_name, count(*) AS lines,
+       count(*) FILTER (received_outers > 0 AND days_late <= 0) AS on_time_lines,
+       count(*) FILTER (received_outers > 0 AND days_late > 0) AS late_lines,
+       avg(days_late) FILTER (received_outers > 0) AS avg_days_late,
+       sum(least(received_outers, ordered_outers))::DOUBLE / nullif(sum(ordered_outers), 0)::DOUBLE AS fill_rate
+FROM line LEFT JOIN {_valid_sql("supplier_versions", "supplier_id")} USING (supplier_id)
+GROUP BY supplier_id, order_year"""
