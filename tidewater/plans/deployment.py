@@ -641,11 +641,9 @@ class Deployment:
             check = self.store.read(location)
             updates[L] = location
         elif m.action == "add":
-            for r in self._successes(STAGING, m.table, rows):
-                updates[r.cutoff] = self.store.write(
-                    changed.filter(F.col("load_date") == ts(r.cutoff)),
-                    STAGING, m.table, r.cutoff,
-                )
+            cutoffs = [r.cutoff for r in self._successes(STAGING, m.table, rows)]
+            if cutoffs:
+                updates = self.store.write_batches(changed, STAGING, m.table, cutoffs)
             check = self.store.read(list(updates.values()), new_schema) if updates else changed
         else:
             check = changed

@@ -105,6 +105,17 @@ class Store:
             if name.startswith("_month=")
         }
 
+    def write_batches(self, df: DataFrame, layer: str, table: str, cutoffs) -> dict:
+        """Writes rows of several batches in one pass, split by ``load_date``; returns cutoff -> folder."""
+        location = self.new_location(layer, table, max(cutoffs))
+        batch = F.date_format("load_date", "yyyyMMdd'T'HHmmssSSSSSS")
+        df.withColumn("_batch", batch).write.mode("errorifexists").partitionBy("_batch").parquet(location)
+        written = set(child_names(self.spark, location))
+        return {
+            c: f"{location}/_batch={label(c)}" if f"_batch={label(c)}" in written else self.write(df.limit(0), layer, table, c)
+            for c in cutoffs
+        }
+
     def read(self, locations, schema: StructType | str | None = None) -> DataFrame:
         """Reads one folder, a list of folders, or a month manifest written by ``write_partitioned``."""
         locations = folders(locations)
