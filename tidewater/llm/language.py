@@ -18,7 +18,6 @@ from tidewater.llm.tables import fold, read_table, saved
 ORDER = 3
 #: Language of texts without any letter.
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _BLOCK = 1 << 20
 #: Masks for the last 0 to ORDER + 1 bytes of a gram.
 _LOW = [np.uint32((1 << 8 * k) - 1) for k in range(ORDER + 2)]
@@ -208,7 +207,7 @@ def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        known = [bool(t) and _LETTER.search(t) is not None for t in texts]
+        known = [bool(t) and any(map(str.isalpha, t)) for t in texts]
         if trees.value is None or not any(known):
             return pd.DataFrame({"lang_pred": [UNDETERMINED] * len(known), "score": 0.0})
         bits = trees.value.code_lengths(texts.tolist())
