@@ -107,3 +107,8 @@ def test_reconciliation_reports(spark, duck, sf):
 def test_category_sales_as_of_invoice(spark, duck, sf):
     same(reports.category_sales_as_of_invoice(spark, sf), duck, reports.CATEGORY_SALES_AS_OF_INVOICE_SQL,
          ["category", "calendar_year", "invoice_lines", "extended_price"])
+
+
+def test_customer_history(spark, duck, sf):
+    df = reports.customer_history(spark, sf)
+    same(df, duck, reports.CUSTOMER_HISTORY_SQL, df.columns)

@@ -30,6 +30,9 @@ REVISION_LEDGER = (
     "applied_at timestamp_ntz"
 )
 
+#: The definition that built a warehouse table's batch; a later row for the same batch replaces an earlier one.
+DEFINITION_LEDGER = "table_name string, cutoff timestamp_ntz, definition string"
+
 
 def successes(ledger: DataFrame, schema_name: str) -> DataFrame:
     return ledger.filter((F.col("status") == "Success") & (F.col("schema_name") == schema_name))

@@ -27,6 +27,7 @@ from tidewater.functions.text import schema_json
 from tidewater.operators import quality
 from tidewater.operators.history import (
     BATCH_LEDGER,
+    DEFINITION_LEDGER,
     MIGRATION_LEDGER,
     REVISION_LEDGER,
     TABLE_LEDGER,
@@ -34,9 +35,10 @@ from tidewater.operators.history import (
 )
 from tidewater.operators.merge import key_match, upsert
 from tidewater.operators.temporal import in_window, latest_per_key
+from tidewater.plans.definitions import archived
 from tidewater.plans.dimensions import DIMENSIONS
 from tidewater.plans.facts import FACTS
-from tidewater.plans.model import INITIAL_CUTOFF
+from tidewater.plans.model import INITIAL_CUTOFF, TableSpec
 from tidewater.session import to_datetime, ts
 from tidewater.sources.keyed import KeyedTable
 from tidewater.sources.store import NULL_MONTH, Store, manifest
@@ -113,10 +115,12 @@ class Deployment:
         spec_version: int = 1,
         row_checks: dict[str, dict[str, str]] | None = None,
         copy_rows: Callable[[str, DataFrame], DataFrame] | None = None,
+        specs: dict[str, TableSpec] | None = None,
     ):
         """``row_checks`` adds checks of the user's own: table -> name -> SQL condition that
         every row of a batch must meet.  ``copy_rows(table, rows)`` carries rows over to staging, for
-        instance by way of another system; what arrives is compared with the source."""
+        instance by way of another system; what arrives is compared with the source.  ``specs``
+        replaces definitions of warehouse tables; each batch archives those that it used."""
         self.spark = spark
         self.store = Store(spark, root)
         self.sources = sources
@@ -129,7 +133,9 @@ class Deployment:
         self.spec_version = spec_version
         self.row_checks = dict(row_checks or {})
         self.copy_rows = copy_rows or (lambda table, rows: rows)
+        self.specs = SPECS | (specs or {})
         self.table_ledger = self.store.ledger("tables", TABLE_LEDGER)
+        self.definition_ledger = self.store.ledger("definitions", DEFINITION_LEDGER)
         self.batch_ledger = self.store.ledger("batches", BATCH_LEDGER)
         self.migration_ledger = self.store.ledger("migrations", MIGRATION_LEDGER)
         self.revision_ledger = self.store.ledger("revisions", REVISION_LEDGER)
@@ -193,10 +199,15 @@ class Deployment:
             self._append_run(run, schema, location)
 
     def _append_run(self, run: TableRun, schema: StructType, location: str | None) -> None:
+        version = self.spec_version
+        if run.layer == WAREHOUSE:
+            spec = self.specs[run.table_name]
+            version += spec.version - 1
+            self.definition_ledger.append([(run.table_name, run.cutoff, archived(spec))])
         self.table_ledger.append(
             [(
                 run.table_name, run.layer, run.cutoff, run.last_cutoff, run.status, _dt.datetime.now(),
-                schema_json(schema), run.row_count, run.rows_written, run.rows_total, self.spec_version, location,
+                schema_json(schema), run.row_count, run.rows_written, run.rows_total, version, location,
             )]
         )
 
@@ -387,12 +398,12 @@ class Deployment:
 
         With ``with_replaced``, also returns the old partition dates of the rows the
         batch replaces (None when the table is not partitioned)."""
-        spec = SPECS[name]
+        spec = self.specs[name]
         N = to_datetime(cutoff)
         view = view or self.view_at(N)
         columns = list(target.columns) if target is not None else list(spec.columns)
         if spec.kind == "date":
-            changes = spec.build(view, last_cutoff, N, dims, spark=self.spark)
+            changes = spec.build(view, last_cutoff, N, dims, spark=self.spark, **spec.options)
             if target is not None:
                 changes = changes.join(target.select("date"), "date", "left_anti")
             written = changes.withColumn("load_date", ts(N)).withColumn(
@@ -400,7 +411,7 @@ class Deployment:
             ).select(*columns)
             table = written if target is None else target.select(*columns).unionByName(written)
             return (table, written, None) if with_replaced else (table, written)
-        changes = spec.build(view, last_cutoff, N, dims)
+        changes = spec.build(view, last_cutoff, N, dims, **spec.options)
         attrs = [c for c in columns if c not in (spec.key, *spec.natural_keys, "load_date", "last_load_date")]
         changes = changes.select(*spec.natural_keys, *attrs, *spec.helpers)
         unknown = None
@@ -437,7 +448,7 @@ class Deployment:
         rows' months and the old months of rows it replaces) and reuses the folders of
         every other month; other tables are written whole.
         """
-        spec = SPECS[name]
+        spec = self.specs[name]
         if spec.partition_by is None:
             location = self.store.write(table, WAREHOUSE, name, cutoff)
             return location, [location]
@@ -483,7 +494,7 @@ class Deployment:
         rows with key 0 are left out; dimension keys compare as stored, which is stable."""
         N = to_datetime(cutoff)
         row = [r for r in self._successes(WAREHOUSE, name) if r.cutoff == N][0]
-        spec = SPECS[name]
+        spec = self.specs[name]
         before = self.table(name, at=row.last_cutoff) if row.last_cutoff > self.initial else None
         if before is not None and before.columns != self.table(name, at=N).columns:
             before = before.select(*[c for c in self.table(name, at=N).columns if c in before.columns])
@@ -503,7 +514,7 @@ class Deployment:
         """Not-null, unique keys, unknown member and relationships of one table version;
         ``batch`` (default: the table's rows stamped with the cutoff) holds the rows the
         batch wrote."""
-        spec = SPECS[name]
+        spec = self.specs[name]
         if batch is None:
             batch = table.filter(F.col("load_date") == ts(cutoff))
         checks = [quality.not_null(batch, [c for c in spec.not_null if c in table.columns], name)]
@@ -526,7 +537,7 @@ class Deployment:
         user declared, each with the name of the check.  If there are any, the batch is marked failed."""
         N = to_datetime(cutoff)
         batch = self.table(name, at=N).filter(F.col("load_date") == ts(N))
-        keys = [column for column, _, _ in SPECS[name].relationships if column in batch.columns]
+        keys = [column for column, _, _ in self.specs[name].relationships if column in batch.columns]
         conditions = {"not_null": " AND ".join(f"`{k}` IS NOT NULL" for k in keys)} if keys else {}
         rows = quality.failing_rows(batch, conditions | self.row_checks.get(name, {}), name)
         if not rows.isEmpty():
@@ -550,7 +561,7 @@ class Deployment:
                     return None
                 self.apply_migrations(WAREHOUSE, name)
                 rows = self.ledger_rows()
-            spec = SPECS[name]
+            spec = self.specs[name]
             target = self.table(name, rows=rows)
             dims = {d: self.table(d, rows=rows) for d in spec.depends}
             dims = {d: v for d, v in dims.items() if v is not None}
@@ -579,7 +590,7 @@ class Deployment:
         try:
             for kinds in (("dimension", "date"), ("fact",)):
                 failed = {r.table_name for r in runs if r.status != "Success"}
-                group = [t for t in chosen if SPECS[t].kind in kinds and failed.isdisjoint(SPECS[t].depends)]
+                group = [t for t in chosen if self.specs[t].kind in kinds and failed.isdisjoint(self.specs[t].depends)]
                 runs += [r for r in self._run_all(one, group) if r is not None]
         finally:
             self.release()

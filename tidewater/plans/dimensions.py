@@ -42,19 +42,13 @@ def build_country(view, L, N, dims=None) -> DataFrame:
     )
 
 
-def _code_dimension(list_name: str, id_col: str, name_col: str):
-    def build(view, L, N, dims=None) -> DataFrame:
-        c = view("code_versions").filter(F.col("list_name") == list_name)
-        c = c.select("list_name", "code_id", "code_name", "valid_from", "valid_to")
-        return changed_in_window(c, ["list_name", "code_id"], L, N).select(
-            F.col("code_id").alias(id_col), F.col("code_name").alias(name_col)
-        )
-
-    return build
-
-
-build_payment_method = _code_dimension("PaymentMethods", "source_payment_method_id", "payment_method")
-build_transaction_type = _code_dimension("TransactionTypes", "source_transaction_type_id", "transaction_type")
+def build_code_list(view, L, N, dims=None, *, list_name: str, id_column: str, name_column: str) -> DataFrame:
+    """A dimension made of one code list: id and name."""
+    c = view("code_versions").filter(F.col("list_name") == list_name)
+    c = c.select("list_name", "code_id", "code_name", "valid_from", "valid_to")
+    return changed_in_window(c, ["list_name", "code_id"], L, N).select(
+        F.col("code_id").alias(id_column), F.col("code_name").alias(name_column)
+    )
 
 
 def build_employee(view, L, N, dims=None) -> DataFrame:
@@ -122,7 +116,8 @@ def people_as_of(view, cutoff, id_name: str, name_name: str, vf_name: str) -> Da
     return p.select(F.col("person_id").alias(id_name), F.col("full_name").alias(name_name), F.col("valid_from").alias(vf_name))
 
 
-def build_customer(view, L, N, dims=None) -> DataFrame:
+def build_customer(view, L, N, dims=None, *, no_group: str = "") -> DataFrame:
+    """``no_group`` is the buying group of customers without one."""
     cust = as_of(
         view("customer_versions").select(
             "customer_id", "customer_name", "bill_to_customer_id", "customer_category_id", "buying_group_id",
@@ -150,7 +145,7 @@ def build_customer(view, L, N, dims=None) -> DataFrame:
         F.col("customer_name").alias("customer"),
         "bill_to_customer",
         "category",
-        F.coalesce(F.col("_group_name"), F.lit("")).alias("buying_group"),
+        F.coalesce(F.col("_group_name"), F.lit(no_group)).alias("buying_group"),
         "primary_contact",
         F.col("delivery_postal_code").alias("postal_code"),
         "is_on_credit_hold",
@@ -284,7 +279,8 @@ DIMENSIONS: dict[str, TableSpec] = {
     "dim_payment_method": TableSpec(
         "dim_payment_method", "dimension", "payment_method_key", ("source_payment_method_id",),
         ("payment_method_key", "source_payment_method_id", "payment_method", "load_date", "last_load_date"),
-        build_payment_method,
+        build_code_list,
+        options={"list_name": "PaymentMethods", "id_column": "source_payment_method_id", "name_column": "payment_method"},
         unknown=_unknown(payment_method_key=0, source_payment_method_id=0, payment_method="Unknown"),
         name_column="payment_method",
         not_null=("payment_method_key", "source_payment_method_id", "payment_method", "load_date"),
@@ -315,7 +311,8 @@ DIMENSIONS: dict[str, TableSpec] = {
     "dim_transaction_type": TableSpec(
         "dim_transaction_type", "dimension", "transaction_type_key", ("source_transaction_type_id",),
         ("transaction_type_key", "source_transaction_type_id", "transaction_type", "load_date", "last_load_date"),
-        build_transaction_type,
+        build_code_list,
+        options={"list_name": "TransactionTypes", "id_column": "source_transaction_type_id", "name_column": "transaction_type"},
         unknown=_unknown(transaction_type_key=0, source_transaction_type_id=0, transaction_type="Unknown"),
         name_column="transaction_type",
         not_null=("transaction_type_key", "source_transaction_type_id", "transaction_type", "load_date"),

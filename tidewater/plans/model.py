@@ -10,7 +10,7 @@ current column list decides what is written.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 #: Cutoffs of the default schedule: the initial cutoff and three batches.
 INITIAL_CUTOFF = "2012-12-01"
@@ -37,3 +37,4 @@ class TableSpec:
     depends: tuple[str, ...] = ()
     version: int = 1
     partition_by: str | None = None  # date column whose month partitions a fact
+    options: dict = field(default_factory=dict)  # named arguments of the builder

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.calendar import fiscal_year, month_start
+from tidewater.operators import timeline
 from tidewater.operators.chains import resolve_chains
 from tidewater.operators.temporal import as_of, as_of_each, changed_in_window, latest_edit
 from tidewater.session import ts
@@ -47,6 +48,44 @@ def customers_changed_in_window(spark: SparkSession, source_dir: str, last_cutof
     return changed_in_window(src["customer_versions"], "customer_id", last_cutoff, cutoff)
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer over its whole life: one row per longest period in which none of the
+    customer dimension's attributes changed.
+
+    A renamed category, buying group, contact or bill-to customer starts a new period.  Customers
+    without a buying group have ''; names of missing entities are NULL."""
+    src = _sources(spark, source_dir)
+    versions = src["customer_versions"].select(
+        "customer_id", F.col("customer_name").alias("customer"), "bill_to_customer_id", "customer_category_id",
+        "buying_group_id", F.col("primary_contact_person_id").alias("contact_id"), "delivery_city_id",
+        F.col("delivery_postal_code").alias("postal_code"), "is_on_credit_hold", "valid_from", "valid_to")
+    customers = timeline.periods(versions, "customer_id")
+
+    def names(table, entity, name, key, alias):
+        rows = table.select(F.col(entity).alias(key), F.col(name).alias(alias), "valid_from", "valid_to")
+        return timeline.periods(rows, key)
+
+    codes = src["code_versions"]
+    references = {
+        "bill_to_customer_id": customers.select(
+            F.col("customer_id").alias("bill_to_customer_id"), F.col("customer").alias("bill_to_customer"),
+            "valid_from", "valid_to"),
+        "customer_category_id": names(codes.where("list_name = 'CustomerCategories'"), "code_id", "code_name",
+                                      "customer_category_id", "category"),
+        "buying_group_id": names(codes.where("list_name = 'BuyingGroups'"), "code_id", "code_name",
+                                 "buying_group_id", "buying_group"),
+        "contact_id": names(src["person_versions"], "person_id", "full_name", "contact_id", "primary_contact"),
+    }
+    history = customers
+    for key, reference in references.items():
+        history = timeline.attach(history, reference, key)
+    group = F.when(F.col("buying_group_id").isNull(), "").otherwise(F.col("buying_group"))
+    return timeline.merge_equal(
+        history.withColumn("buying_group", group), "customer_id",
+        ["customer", "bill_to_customer", "category", "buying_group", "primary_contact", "delivery_city_id",
+         "postal_code", "is_on_credit_hold"])
+
+
 def order_lines_latest_state(spark: SparkSession, source_dir: str, cutoff="2015-01-01") -> DataFrame:
     """The latest edit of every order line stamped at or before the cutoff."""
     src = _sources(spark, source_dir)
@@ -471,3 +510,51 @@ SELECT coalesce(k.category, 'N/A') AS category, year(i.invoice_date)::INT AS cal
 FROM il JOIN i USING (invoice_id) JOIN k USING (invoice_id)
 GROUP BY 1, 2
 """
+
+#: Looks every customer up at each moment at which anything it ever referred to changes.
+CUSTOMER_HISTORY_SQL = """
+WITH names AS (
+  SELECT 'customer' AS kind, customer_id AS id, customer_name AS name, valid_from, valid_to FROM customer_versions
+  UNION ALL SELECT list_name, code_id, code_name, valid_from, valid_to FROM code_versions
+  UNION ALL SELECT 'person', person_id, full_name, valid_from, valid_to FROM person_versions),
+n AS (SELECT DISTINCT * FROM names
+      QUALIFY rank() OVER (PARTITION BY kind, id, valid_from ORDER BY valid_to DESC) = 1),
+c AS (SELECT DISTINCT customer_id, customer_name, bill_to_customer_id, customer_category_id, buying_group_id,
+             primary_contact_person_id, delivery_city_id, delivery_postal_code, is_on_credit_hold, valid_from, valid_to
+      FROM customer_versions
+      QUALIFY rank() OVER (PARTITION BY customer_id, valid_from ORDER BY valid_to DESC) = 1),
+referred AS (
+  SELECT customer_id, 'customer' AS kind, customer_id AS id FROM c
+  UNION SELECT customer_id, 'customer', bill_to_customer_id FROM c
+  UNION SELECT customer_id, 'CustomerCategories', customer_category_id FROM c
+  UNION SELECT customer_id, 'BuyingGroups', buying_group_id FROM c
+  UNION SELECT customer_id, 'person', primary_contact_person_id FROM c),
+moments AS (SELECT customer_id, valid_from AS t FROM referred JOIN n USING (kind, id)
+            UNION SELECT customer_id, valid_to FROM referred JOIN n USING (kind, id)),
+m AS (SELECT *, lead(t) OVER (PARTITION BY customer_id ORDER BY t) AS until FROM moments),
+seen AS (SELECT m.t, m.until, c.* FROM m ASOF JOIN c ON m.customer_id = c.customer_id AND m.t >= c.valid_from
+         WHERE m.t < c.valid_to),
+named AS (
+  SELECT s.customer_id, s.t, s.until, s.customer_name AS customer,
+         CASE WHEN s.t < b.valid_to THEN b.name END AS bill_to_customer,
+         CASE WHEN s.t < k.valid_to THEN k.name END AS category,
+         CASE WHEN s.buying_group_id IS NULL THEN '' WHEN s.t < g.valid_to THEN g.name END AS buying_group,
+         CASE WHEN s.t < p.valid_to THEN p.name END AS primary_contact,
+         s.delivery_city_id, s.delivery_postal_code AS postal_code, s.is_on_credit_hold
+  FROM seen s
+  ASOF LEFT JOIN (SELECT * FROM n WHERE kind = 'customer') b ON s.bill_to_customer_id = b.id AND s.t >= b.valid_from
+  ASOF LEFT JOIN (SELECT * FROM n WHERE kind = 'CustomerCategories') k ON s.customer_category_id = k.id AND s.t >= k.valid_from
+  ASOF LEFT JOIN (SELECT * FROM n WHERE kind = 'BuyingGroups') g ON s.buying_group_id = g.id AND s.t >= g.valid_from
+  ASOF LEFT JOIN (SELECT * FROM n WHERE kind = 'person') p ON s.primary_contact_person_id = p.id AND s.t >= p.valid_from),
+valued AS (SELECT *, row(customer, bill_to_customer, category, buying_group, primary_contact, delivery_city_id,
+                         postal_code, is_on_credit_hold)::VARCHAR AS v FROM named),
+marked AS (SELECT *, CASE WHEN lag(until) OVER w = t AND lag(v) OVER w = v THEN 0 ELSE 1 END AS starts
+           FROM valued WINDOW w AS (PARTITION BY customer_id ORDER BY t)),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY customer_id ORDER BY t) AS period FROM marked)
+SELECT customer_id, any_value(customer) AS customer, any_value(bill_to_customer) AS bill_to_customer,
+       any_value(category) AS category, any_value(buying_group) AS buying_group,
+       any_value(primary_contact) AS primary_contact, any_value(delivery_city_id) AS delivery_city_id,
+       any_value(postal_code) AS postal_code, any_value(is_on_credit_hold) AS is_on_credit_hold,
+       min(t) AS valid_from, max(until) AS valid_to
+FROM numbered GROUP BY customer_id, period
+"""

@@ -209,6 +209,12 @@ class SourceSet:
         self._derived[name] = fn
         return self
 
+    def with_frames(self, frames: dict[str, DataFrame]) -> "SourceSet":
+        """Another set with the same derivations that reads these tables instead of its own."""
+        other = SourceSet(self.spark, self.source_dir, self._frames | frames)
+        other._derived = dict(self._derived)
+        return other
+
     def derived(self, name: str):
         return self._derived.get(name)
 
