@@ -63,6 +63,9 @@ def test_near_duplicates_keep_the_smallest_id(spark):
     groups = near_duplicate_groups(docs).collect()
     assert len(groups) == len(rows) and {r["first"]["doc_id"] for r in groups} == {3, 7, 8}
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+    named = docs.where("doc_id <> 3").withColumnsRenamed({"cell": "text_hash", "words": "leads"})
+    unrepeated = drop_near_duplicates(named)
+    assert unrepeated.columns == named.columns and sorted(r["doc_id"] for r in unrepeated.collect()) == [5, 7, 8]
 
 
 def test_leak_is_found_despite_changed_words(spark):

@@ -217,8 +217,7 @@ def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
         return pd.DataFrame({"lang_pred": np.where(known, names, UNDETERMINED), "score": np.where(known, share, 0.0)})
 
     kept = documents.drop("lang_pred", "score")
-    found = kept.withColumn("_found", identify("text"))
-    return found.select(*kept.columns, "_found.lang_pred", "_found.score")
+    return kept.select(F.struct("*").alias("row"), identify("text").alias("found")).select("row.*", "found.*")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -147,13 +147,30 @@ def near_duplicate_groups(
     return rows.join(firsts, "fingerprint").select("doc_id", "text_hash", "fingerprint", "first")
 
 
+def _same_row(row: str) -> Column:
+    """Whether row ``d`` of a table of documents has the id and the text hash of ``row``."""
+    same_id = F.col("d.doc_id").eqNullSafe(F.col(f"{row}.doc_id"))
+    return same_id & (F.xxhash64("d.text") == F.col(f"{row}.text_hash"))
+
+
 def drop_near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """Keeps one row of each group of near-duplicates, the one with the smallest doc_id."""
+    """Keeps one row of each group of near-duplicates, the one with the smallest doc_id.
+
+    All columns stay.  Null and empty texts are near-duplicates of each other; of a repeated row
+    one copy stays.  Only ids and hashes of the rows to drop are joined with the documents, which
+    Spark sends to them while they are small, so texts are shuffled just for repeated rows.
+    """
     groups = near_duplicate_groups(documents, shingle, max_bits)
-    kept = saved(groups.select("first.doc_id", "first.text_hash").distinct(), "kept").alias("k")
-    hashed = documents.withColumn("_text_hash", F.xxhash64("text")).alias("d")
-    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d._text_hash") == F.col("k.text_hash"))
-    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    leads = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    rows = saved(groups.select("doc_id", "text_hash", leads.alias("leads")), "leading")
+    repeated = rows.where("leads").groupBy("doc_id", "text_hash").count().where("count > 1").select("doc_id", "text_hash")
+    repeated = saved(repeated, "repeated")
+    dropped = saved(rows.where("NOT leads").select("doc_id", "text_hash").unionByName(repeated), "dropped")
+    kept = documents.alias("d").join(dropped.alias("x"), _same_row("x"), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    copies = documents.alias("d").join(repeated.alias("r"), _same_row("r"), "left_semi")
+    return kept.unionByName(copies.dropDuplicates(["doc_id", "text"]))
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
