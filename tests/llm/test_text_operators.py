@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tidewater.llm import language
 from tidewater.llm.decontamination import drop_leaking, find_leaks
@@ -53,6 +54,12 @@ def test_fingerprint_links_equal_brute_force(spark):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_fingerprint_links_are_not_collected_for_a_broadcast(spark):
+    links = fingerprint_links(spark.range(100).select(F.xxhash64("id").alias("fingerprint")))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_keep_the_smallest_id(spark):
     a, b = sentence(1, 400), sentence(2, 400)
     rows = [(5, a, "x", 1), (3, a, "x", 1), (3, a, "x", 1), (7, b, None, None), (None, b, "y", 2), (8, None, "z", 3), (9, "", "z", 3)]

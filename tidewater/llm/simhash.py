@@ -107,6 +107,9 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 4, blocks: int =
     triangle inequality two fingerprints in reach differ by at most ``max_bits`` in their
     distance to any pivot, so a larger coordinate difference discards the pair.  Survivors
     are verified by their own distance.
+
+    Each fingerprint becomes one row per mask, which the size Spark estimates for a broadcast
+    leaves out, so the join asks for a shuffle; the driver holds none of these rows.
     """
     references = reference_fingerprints(pivots)
     masks = F.array(*(F.lit(m) for m in _bands(blocks, max_bits)))
@@ -120,7 +123,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 4, blocks: int =
         & (_largest_difference(F.col("x.t"), F.col("y.t"), pivots) <= max_bits)
         & (F.bit_count(F.col("x.f").bitwiseXOR(F.col("y.f"))) <= max_bits)
     )
-    return x.join(y, near).select(F.col("x.f").alias("a"), F.col("y.f").alias("b"))
+    return x.join(y.hint("merge"), near).select(F.col("x.f").alias("a"), F.col("y.f").alias("b"))
 
 
 def near_duplicate_groups(
