@@ -57,3 +57,29 @@ def test_hourly_value_counts_copies_once(spark, data_dir):
     closed = hours[:-3]
     assert {r["hour"] for r in closed} <= got.keys() <= {r["hour"] for r in hours}
     assert all(got[r["hour"]] == (r["lines"], r["value"]) for r in hours if r["hour"] in got)
+
+
+def _in_parts(spark, data_dir):
+    """A folder with one extract of four part files, the newest edits first."""
+    incoming = tempfile.mkdtemp(prefix="tw-in-")
+    original = spark.read.parquet(f"{data_dir}/sf0.001/order_lines.parquet")
+    original.repartitionByRange(4, F.desc("last_edited_when")).write.parquet(f"{incoming}/order_lines.parquet")
+    return incoming, original
+
+
+def test_extract_in_part_files_is_staged_whole(spark, data_dir):
+    incoming, original = _in_parts(spark, data_dir)
+    staged = jobs.stage_order_lines_stream(spark, incoming)
+    assert staged.select("ingested_at").distinct().count() == 1
+    staged = staged.drop("ingested_at")
+    assert staged.exceptAll(original).count() == 0 and original.exceptAll(staged).count() == 0
+
+
+def test_part_files_of_another_table_are_left_alone(spark, data_dir):
+    incoming, original = _in_parts(spark, data_dir)
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/invoice_lines.parquet")
+    lines.repartition(3).write.parquet(f"{incoming}/invoice_lines.parquet")
+    out = tempfile.mkdtemp(prefix="tw-out-")
+    stream = jobs.line_stream(spark, incoming, "invoice_lines").writeStream.format("parquet")
+    stream.option("checkpointLocation", f"{out}/state").trigger(availableNow=True).start(f"{out}/lines").awaitTermination()
+    assert spark.read.parquet(f"{out}/lines").count() == lines.count()

@@ -18,18 +18,28 @@ from tidewater.operators.keys import max_key
 from tidewater.operators.merge import upsert
 from tidewater.operators.temporal import latest_per_key
 from tidewater.sources.keyed import KeyedTable
+from tidewater.sources.store import child_names
 from tidewater.sources.tables import SOURCES, SourceSet
 from tidewater.session import new_workspace
 
 
-def line_stream(spark: SparkSession, source_dir: str, table: str, max_files: int = 1) -> DataFrame:
-    """A file stream of one extract under its declared schema: every ``<table>*.parquet``
-    file arriving in the folder, oldest first."""
+def line_stream(spark: SparkSession, source_dir: str, table: str, max_files: int | None = None) -> DataFrame:
+    """A file stream of one table under its declared schema: every extract ``<table>*.parquet``
+    arriving in the folder, oldest first.
+
+    An extract is a file or a folder of part files.  Unless ``max_files`` is given, a micro-batch
+    takes as many files as the largest extract has, so that the parts of one extract arrive
+    together and none of them counts as late.
+    """
+    folder = source_dir.rstrip("/")
+    if max_files is None:
+        extracts = [n for n in child_names(spark, folder) if n.startswith(table) and n.endswith(".parquet")]
+        parts = ([p for p in child_names(spark, f"{folder}/{n}") if p[0] not in "._"] for n in extracts)
+        max_files = max(map(len, parts), default=1) or 1
     return (
         spark.readStream.schema(SOURCES[table].schema)
         .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .parquet(source_dir)
+        .parquet(f"{folder}/{table}*.parquet")
     )
 
 
