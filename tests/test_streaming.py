@@ -83,3 +83,10 @@ def test_part_files_of_another_table_are_left_alone(spark, data_dir):
     stream = jobs.line_stream(spark, incoming, "invoice_lines").writeStream.format("parquet")
     stream.option("checkpointLocation", f"{out}/state").trigger(availableNow=True).start(f"{out}/lines").awaitTermination()
     assert spark.read.parquet(f"{out}/lines").count() == lines.count()
+
+
+def test_latest_state_of_an_extract_in_part_files(spark, data_dir):
+    incoming, original = _in_parts(spark, data_dir)
+    latest = jobs.latest_line_state_stream(spark, incoming)
+    assert latest.exceptAll(latest_per_key(original, "order_line_id", ["last_edited_when"])).count() == 0
+    assert latest.count() == original.select("order_line_id").distinct().count()
