@@ -90,3 +90,10 @@ def test_latest_state_of_an_extract_in_part_files(spark, data_dir):
     latest = jobs.latest_line_state_stream(spark, incoming)
     assert latest.exceptAll(latest_per_key(original, "order_line_id", ["last_edited_when"])).count() == 0
     assert latest.count() == original.select("order_line_id").distinct().count()
+
+
+def test_no_part_file_of_an_extract_is_late(spark, data_dir):
+    incoming, original = _in_parts(spark, data_dir)
+    hours = jobs.hourly_order_value_stream(spark, incoming)
+    edits = original.select("order_line_id", "last_edited_when").distinct().count()
+    assert edits * 0.9 < hours.agg(F.sum("lines")).first()[0] <= edits
