@@ -88,6 +88,15 @@ def test_leak_is_found_despite_changed_words(spark):
     assert drop_leaking(docs, bench.limit(0)).count() == 5
 
 
+def test_leak_from_the_middle_of_a_repetitive_item(spark):
+    phrase = "one two three four five six seven eight nine ten"
+    item = " ".join(f"start{i} next{i} {phrase} end{i}" for i in range(40))
+    # only its first word tells which of the forty places was copied
+    docs = spark.createDataFrame([(1, f"start20 changed {phrase} changed"), (2, f"other changed {phrase} changed")], "doc_id long, text string")
+    leaks = find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [(r["doc_id"], r["equal_words"]) for r in leaks.collect()] == [(1, 11)]
+
+
 def test_word_cache_equals_whole_text():
     from tokenizers import Tokenizer
 

@@ -13,8 +13,6 @@ MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 5), (0, 1, 2, 6, 8))
 SPAN = 1 + max(map(max, MASKS))
 #: Items with fewer words have to occur whole; with fewer than PHRASE, they have to be the whole text.
 WHOLE, PHRASE = 10, 5
-#: Places of one seed in one item that are kept at each end.
-REPEATS = 8
 #: Tokens whose seeds are spread out at a time, which bounds the memory a long text needs.
 CHUNK = 4096
 #: Most numbers that are sent to every executor (32 MB); larger tables are joined by a shuffle.
@@ -56,17 +54,12 @@ def _sized(df: DataFrame, numbers: str = "4") -> DataFrame:
 
 
 def _item_seeds(items: DataFrame) -> DataFrame:
-    """One row per seed, item and place.
-
-    A seed that comes more than twice REPEATS times in an item belongs to a run of repeated words.
-    Its first and last places align the run with a text as well as all others do."""
+    """One row per seed, item and place, also where an item repeats itself: only the words around
+    a repeated phrase tell which of its places a text has copied."""
     short = F.coalesce(*(F.when(F.size("tokens") == n, _short(n, *(F.get("tokens", F.lit(i)) for i in range(n)))) for n in range(1, WHOLE)))
     seeds = _seeds(items.where(F.size("tokens") >= WHOLE)).unionByName(
         items.where(F.size("tokens").between(1, WHOLE - 1)).select("item_id", F.lit(0).alias("position"), short.alias("seed")))
-    places = seeds.groupBy("seed", "item_id").agg(F.array_sort(F.collect_set("position")).alias("places"))
-    ends = F.concat(F.slice("places", 1, REPEATS), F.slice("places", -REPEATS, REPEATS))
-    kept = F.when(F.size("places") > 2 * REPEATS, ends).otherwise(F.col("places"))
-    return places.select("seed", "item_id", F.explode(kept).alias("item_position"))
+    return seeds.select("seed", "item_id", F.col("position").alias("item_position")).distinct()
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 13, similarity: float = 0.8) -> DataFrame:
