@@ -107,6 +107,15 @@ def test_word_cache_equals_whole_text():
     assert list(cached.encode(texts)) == want == list(cached.encode(texts))
 
 
+def test_full_word_cache_keeps_frequent_words():
+    tokenizer = WordTokenizer(tokenizer_definition(), words=4)
+    learnt = []
+    learn, tokenizer._learn = tokenizer._learn, lambda words: (learnt.append(set(words)), learn(words))
+    for text in ("the cat", "the old dog sat here", "the cat ran"):
+        list(tokenizer.encode([text]))
+    assert learnt == [{"the", "cat"}, {"old", "dog", "sat", "here"}, {"ran"}]
+
+
 def test_sequences_are_gapless(spark):
     docs = [(i, sentence(i, 40 * i)) for i in range(12)] + [(12, None), (13, ""), (13, "")]
     rows = pack_documents(spark.createDataFrame([(i, t, "c", 0) for i, t in docs], DOCS), 256).collect()

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm.tables import read_table, saved
-from tidewater.llm.tokens import WordTokenizer, tokenizer_definition
+from tidewater.llm.tokens import tokenizer_definition, word_tokenizer
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -25,7 +25,7 @@ def token_pieces(documents: DataFrame, capacity: int = 2048, definition: str | N
     definition = definition or tokenizer_definition()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = word_tokenizer(definition)
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"].tolist(), tokenizer.encode(batch["text"].tolist()), strict=True):

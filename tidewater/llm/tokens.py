@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 
@@ -22,10 +23,11 @@ class WordTokenizer:
     """Ids of texts under a word-level BPE whose words end at white space.
 
     Such a tokenizer encodes each word on its own, so ids of words seen before come from a
-    cache.  The result equals encoding the whole text.  The cache starts anew when full.
+    cache.  The result equals encoding the whole text.  A full cache keeps the words that came first,
+    among which are the frequent ones.
     """
 
-    def __init__(self, definition: str, words: int = 400_000, suffix: str = "</w>"):
+    def __init__(self, definition: str, words: int = 500_000, suffix: str = "</w>"):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -68,8 +70,8 @@ class WordTokenizer:
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each text; null counts as empty."""
-        if len(self._ids) > self._limit:
-            self._ids = {"": b""}
+        while len(self._ids) > self._limit:
+            self._ids.popitem()
         split = []
         for text in texts:
             text = text or ""
@@ -80,3 +82,9 @@ class WordTokenizer:
         self._learn(set().union(*split) - self._ids.keys())
         for words in split:
             yield b"".join(map(self._ids.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this process, so that the tasks of one worker share the words it has learnt."""
+    return WordTokenizer(definition)
