@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tidewater.operators.keys import sequence_numbers
 from tidewater.operators.merge import upsert
 
@@ -44,3 +46,16 @@ def test_null_safe_match_keeps_both_sides(spark):
     changes = spark.createDataFrame([(5, None, "c2")], "c bigint, s bigint, v string")
     rows = {r.k: r.v for r in upsert(target, changes, "k", ["c", "s"], B, null_safe=True).table.collect()}
     assert rows == {1: "c2", 2: "s"}
+
+
+def test_small_change_sets_take_few_tasks(spark):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "64")
+    try:
+        changes = spark.range(100).selectExpr("id % 10 AS id", "'x' AS name").groupBy("id").agg(F.max("name").alias("name"))
+        written = upsert(None, changes, "k", ["id"], A).written
+        assert written.rdd.getNumPartitions() < 64
+        assert sorted(r.k for r in written.collect()) == list(range(1, 11))
+    finally:
+        spark.conf.set(setting, before)

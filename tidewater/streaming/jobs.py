@@ -128,15 +128,12 @@ def sale_fact_stream(spark: SparkSession, source_dir: str, root: str | None = No
 
         rows = build_sale(view, INITIAL_CUTOFF, cutoff, dims).select(*spec.natural_keys, *attrs)
         last_key = facts.describe(facts.latest(before=batch_id))["notes"].get("last_key", 0)
-        results = []
 
         def combine(current):
-            results.append(upsert(current, rows, spec.key, spec.natural_keys, cutoff, order=list(spec.order), last_key=last_key))
-            return results[-1].table.select(*spec.columns)
+            result = upsert(current, rows, spec.key, spec.natural_keys, cutoff, order=list(spec.order), last_key=last_key)
+            return result.table.select(*spec.columns)
 
         facts.apply(batch_id, rows, combine, lambda written: {"last_key": max(last_key, max_key(written, spec.key))})
-        for result in results:
-            result.release()
 
     for _ in range(2):
         q = (line_stream(spark, source_dir, "invoice_lines").writeStream.foreachBatch(per_batch)
