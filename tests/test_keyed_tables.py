@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.temporal import latest_per_key
 from tidewater.plans.deployment import Deployment
+from tidewater.plans.facts import latest_rows
 from tidewater.session import new_workspace
 from tidewater.sources.keyed import KeyedTable
 from tidewater.sources.tables import SourceSet
@@ -77,3 +78,17 @@ def test_a_batch_opens_only_parts_of_its_orders(spark, data_dir):
     touched = state.touched(lines.where(F.col("order_id") == 60))
     assert touched == {"3"} and len(state.describe(version)["parts"]) > 5
     assert len(state.read(version, touched).inputFiles()) < len(state.read(version).inputFiles())
+
+
+def test_latest_rows_come_from_the_latest_state(spark):
+    edits = "order_line_id bigint, order_id bigint, last_edited_when timestamp_ntz"
+    table = KeyedTable(spark, new_workspace(spark, "latest-rows"), "order_id")
+    rows = spark.createDataFrame([(1, 1, None), (2, 1, None)], edits)
+    table.merge("a", None, rows, lambda old: rows)
+
+    def view(name):
+        raise AssertionError("the edit history is read again")
+
+    view.latest = lambda name: (table, "a")
+    got = latest_rows(view, "order_lines", "order_line_id", ["order_line_id"], "2015-01-01")
+    assert sorted(r.order_line_id for r in got.collect()) == [1, 2]

@@ -39,6 +39,18 @@ def test_sequence_numbers_are_gap_free_and_ordered(spark):
     assert [v for _, v in got] == sorted(v for _, v in got)
 
 
+def test_a_change_set_is_written_once(spark):
+    target = spark.createDataFrame(
+        [(1, 40, "a", A, None), (2, 10, "b", A, None)],
+        "k bigint, id bigint, name string, load_date timestamp_ntz, last_load_date timestamp_ntz")
+    changes = spark.range(0, 100, 5).selectExpr("id", "'x' AS name").repartition(7)
+    written = upsert(target, changes, "k", ["id"], B).written
+    keys = {r.id: r.k for r in written.collect()}
+    new = [i for i in range(0, 100, 5) if i not in (10, 40)]
+    assert keys == {40: 1, 10: 2} | {i: k for k, i in enumerate(new, 3)}
+    assert len({file.rsplit("/", 1)[0] for file in written.inputFiles()}) == 1
+
+
 def test_null_safe_match_keeps_both_sides(spark):
     target = spark.createDataFrame(
         [(1, 5, None, "c", A, None), (2, None, 5, "s", A, None)],
