@@ -1,5 +1,7 @@
 """Small tables made up for the tests, with nulls, empty texts, repeated rows and extra columns."""
 
+import time
+import weakref
 import zlib
 
 import numpy as np
@@ -8,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tidewater.llm import language
+from tidewater.llm import language, tokens
 from tidewater.llm.decontamination import drop_leaking, find_leaks
 from tidewater.llm.language import identify_languages
 from tidewater.llm.licenses import find_licenses
@@ -116,6 +118,22 @@ def test_full_word_cache_keeps_frequent_words():
     assert learnt == [{"the", "cat"}, {"old", "dog", "sat", "here"}, {"ran"}]
 
 
+def test_tokenizer_is_shared_by_tasks_and_let_go_when_idle(monkeypatch):
+    monkeypatch.setattr(tokens, "IDLE_SECONDS", 0.5)
+    definition = tokenizer_definition()
+    with tokens.word_tokenizer(definition) as first:
+        pass
+    with tokens.word_tokenizer(definition) as second:
+        assert second is first
+    held = weakref.ref(first)
+    del first, second
+    for _ in range(100):
+        if held() is None:
+            break
+        time.sleep(0.1)
+    assert held() is None
+
+
 def test_sequences_are_gapless(spark):
     docs = [(i, sentence(i, 40 * i)) for i in range(12)] + [(12, None), (13, ""), (13, "")]
     rows = pack_documents(spark.createDataFrame([(i, t, "c", 0) for i, t in docs], DOCS), 256).collect()

@@ -25,16 +25,16 @@ def token_pieces(documents: DataFrame, capacity: int = 2048, definition: str | N
     definition = definition or tokenizer_definition()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = word_tokenizer(definition)
-        for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"].tolist(), tokenizer.encode(batch["text"].tolist()), strict=True):
-                ids = memoryview(ids + b"\0\0\0\0")
-                doc_id = None if pd.isna(doc_id) else int(doc_id)
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
+        with word_tokenizer(definition) as tokenizer:
+            for batch in batches:
+                rows = []
+                for doc_id, ids in zip(batch["doc_id"].tolist(), tokenizer.encode(batch["text"].tolist()), strict=True):
+                    ids = memoryview(ids + b"\0\0\0\0")
+                    doc_id = None if pd.isna(doc_id) else int(doc_id)
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[at : at + 4 * capacity]
+                        rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
 
     return documents.select("doc_id", "text").mapInPandas(cut, PIECES)
 

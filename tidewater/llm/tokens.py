@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 import string
+import threading
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from contextlib import contextmanager
 
 import numpy as np
 
 #: Marks that end a word without forming a contraction with it.
 _TRAILING = string.punctuation.replace("'", "")
+#: Seconds after its last use until a process lets go of its tokenizer.
+IDLE_SECONDS = 2.0
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -84,7 +87,24 @@ class WordTokenizer:
             yield b"".join(map(self._ids.__getitem__, words))
 
 
-@lru_cache(maxsize=1)
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """The tokenizer of this process, so that the tasks of one worker share the words it has learnt."""
-    return WordTokenizer(definition)
+_shared: dict[str, WordTokenizer] = {}
+_release = threading.Timer(0, _shared.clear)
+
+
+@contextmanager
+def word_tokenizer(definition: str) -> Iterator[WordTokenizer]:
+    """The tokenizer of this process, so that the tasks of one worker share the words it has learnt.
+
+    It is let go soon after the last task, because the worker may go on to other work that needs
+    the memory."""
+    global _release
+    _release.cancel()
+    tokenizer = _shared.get(definition) or WordTokenizer(definition)
+    _shared.clear()
+    _shared[definition] = tokenizer
+    try:
+        yield tokenizer
+    finally:
+        _release = threading.Timer(IDLE_SECONDS, _shared.clear)
+        _release.daemon = True
+        _release.start()
